@@ -54,6 +54,7 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     """Write a small text file (a manifest) from the driver."""
     fs, p = _fs_and_path(spark, path)
+    fs.setWriteChecksum(False)
     out = fs.create(p, overwrite)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -71,6 +72,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def drop_checksums(spark: SparkSession, folder: str) -> None:
+    """Remove the hidden ``.crc`` side files a local file system wrote into a
+    folder this run created, so a published bundle holds only its members."""
+    fs, p = _fs_and_path(spark, folder)
+    if not fs.exists(p):
+        return
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isFile() and name.startswith(".") and name.endswith(".crc"):
+            fs.delete(status.getPath(), False)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (staging output)."""
     fs, p = _fs_and_path(spark, path)

@@ -199,3 +199,7 @@ WHERE v.reason IS NULL AND (
     AND len(list_filter(v.exclude, lambda p: len(list_filter(l.anc, lambda a: like_escape(a, {_like('p')}, '\\'))) > 0)) = 0
   )
 )"""
+
+EXPORT_ERROR_BUNDLE_SQL = f"""
+SELECT request_id, bundle_name, 0::BIGINT AS num_entries_exported, true AS error_present
+FROM ({ERROR_BUNDLE_NAMES_SQL})"""

@@ -187,6 +187,8 @@ def publish_export(
     if not fs.exists(spark, upload_dir):
         raise ExportFailed(f"destination upload folder {upload_dir} does not exist")
     start_iso = iso_utc(start_time) if start_time else utc_now_iso()
+    if bundle_name and fs.exists(spark, os.path.join(upload_dir, bundle_name)):
+        return _already_published(spark, upload_dir, bundle_name, settings.output_file_type)
     taken = taken_names(upload_files, settings.upload_id) if settings.upload_id else (set(), set())
     known = ManifestData(user_input=settings.user_input(), search_start_time=start_iso)
     try:
@@ -237,6 +239,16 @@ def publish_export(
         raise ExportFailed(f"export failed: {exc}", bundle) from exc
 
 
+def _already_published(spark: SparkSession, upload_dir: str, name: str, fmt: str) -> Bundle:
+    """A claimed bundle an earlier attempt of the same run already published."""
+    path = os.path.join(upload_dir, name)
+    if name.endswith(".zip"):
+        text = zip_bundle.read_member(path, "metadata.json").decode("utf-8")
+        return Bundle(name, path, True, fmt, json.loads(text), archives=[path])
+    text = fs.read_text(spark, os.path.join(path, "metadata.json"))
+    return Bundle(name, path, False, fmt, json.loads(text), data_path=os.path.join(path, f"data.{fmt}"))
+
+
 def publish_error_bundle(
     spark: SparkSession,
     upload_dir: str,

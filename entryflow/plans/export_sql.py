@@ -51,3 +51,8 @@ FROM ranked WHERE rank <= 100000"""
 EXPORT_FULL_CORPUS_SQL = f"""
 WITH {CURRENT_ENTRIES_CTE}, {BUSIEST_UPLOAD_SQL}
 SELECT {ENTRY_LEAVES_SQL} FROM current_entries WHERE {VISIBLE_TO_TARGET_SQL}"""
+
+# The live export after the whole index has streamed: every match, no cap.
+STREAM_EXPORT_NEW_ENTRIES_SQL = f"""
+WITH {STANDARD_MATCHES_CTE}
+SELECT {EXPORT_LEAVES_SQL} FROM matches"""

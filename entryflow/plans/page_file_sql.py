@@ -158,3 +158,15 @@ ids AS (
 )
 SELECT export_id, row_number() OVER (PARTITION BY export_id ORDER BY page_no, pos)::BIGINT AS position, entry_id
 FROM ids"""
+
+# Elements of the first-written readable copy of every (run, page).
+STREAM_MERGE_PAGE_FILES_SQL = f"""
+WITH {PAGE_FILES_CTE},
+chosen AS (
+  SELECT * FROM classified WHERE kind <> 'bad'
+  QUALIFY row_number() OVER (PARTITION BY export_id, page_no ORDER BY written_at, batch_id) = 1
+)
+SELECT export_id, page_no::INTEGER AS page_no,
+       unnest(range(1, json_array_length(p::JSON)::BIGINT + 1))::INTEGER AS position,
+       unnest(list_transform(json_extract(p, '$[*]'), lambda x: json_extract_string(x, '$.entry_id'))) AS entry_id
+FROM chosen"""

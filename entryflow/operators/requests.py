@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from entryflow.operators.access import SCOPES
 from entryflow.plans.settings import OUTPUT_FILE_TYPES
+from entryflow.session import ship_package
 
 DEFAULT_OWNER = "visible"
 DEFAULT_PAGE_SIZE = 1000
@@ -85,6 +86,7 @@ def _parse_criteria_factory(leaves: frozenset[str]):
 
 def validate_export_requests(requests: DataFrame, leaf_paths: set[str]) -> DataFrame:
     """One row per request: normalised settings, ``valid`` and the first failing reason."""
+    ship_package(requests.sparkSession)
     parse = _parse_criteria_factory(frozenset(leaf_paths))
     owner = F.coalesce(F.col("owner"), F.lit(DEFAULT_OWNER))
     page_size = F.coalesce(F.col("page_size"), F.lit(DEFAULT_PAGE_SIZE).cast("bigint"))

@@ -127,44 +127,75 @@ def _publish_dir(spark: SparkSession, staging: str, upload_dir: str, base: str,
     raise FileExistsError(f"{fixed} already exists")
 
 
-def export_rows(index: DataFrame, settings: ExportSettings, current: bool = False) -> tuple[DataFrame, int]:
-    """The capped, ranked export rows (nested) and the number of matches.
+def export_rows(
+    index: DataFrame,
+    settings: ExportSettings,
+    current: bool = False,
+    need_rank: bool = True,
+    known_total: int | None = None,
+) -> tuple[DataFrame, int]:
+    """The capped export rows (nested) and the number of matches.
 
     ``current`` says ``index`` already holds one current row per entry (a
-    snapshot table), so no reduction to the latest row is needed.
+    snapshot table), so no reduction to the latest row is needed. The
+    matches are counted first with a narrow aggregation; the distributed
+    rank (a range shuffle and a checkpoint) is built only when the cap cuts
+    the result or ``need_rank`` asks for page numbers. Without it the rows
+    carry no ``rank`` column and writers order them by key.
     """
+    predicate = match_predicate(index, settings)
     if current:
-        matches = index.where(F.coalesce(match_predicate(index, settings), F.lit(False))).select(
+        matches = index.where(F.coalesce(predicate, F.lit(False))).select(
             F.col(quote_name(ENTRY_KEY)), *output_columns(index, settings)
         )
+        total = known_total if known_total is not None else index.where(F.coalesce(predicate, F.lit(False))).count()
     else:
         matches = export_matches(index, settings)
+        total = known_total if known_total is not None else paging.count_latest_matching(index, predicate)
+    cut = settings.max_entries is not None and total > settings.max_entries
+    if not (cut or need_rank):
+        return matches, total
     ranked = paging.rank_by_key(matches)
     return ranked.capped(settings.max_entries), ranked.total
 
 
 def _write_data(
-    spark: SparkSession, rows: DataFrame, settings: ExportSettings, out_dir: str, num_files: int
+    spark: SparkSession, rows: DataFrame, settings: ExportSettings, out_dir: str, num_files: int, total: int
 ) -> tuple[str, T.StructType]:
     """Write the data member(s) into ``out_dir``; returns the path and the row schema."""
     fmt = settings.output_file_type
+    ranked = "rank" in rows.columns
     if fmt == "parquet":
         flat = flatten_entries(rows.drop("rank"))
         return sink.write_dataset(flat, "parquet", out_dir, num_files), flat.schema
     if fmt == "csv":
-        # CSV is staged as Parquet pages, then converted, as the search loop does.
+        # CSV is staged as Parquet batches of about a page each, then converted,
+        # as the search loop does. Exact pages need the rank; without a cap
+        # cutting the result, range partitions of page size serve as batches.
         text_schema = stringify_nested(flatten_entries(rows.drop("rank"))).schema
-        if rows.limit(1).count() == 0:
+        if total == 0:
             empty = stringify_nested(flatten_entries(rows.drop("rank")))
             return sink.write_dataset(empty, "csv", out_dir, 1), text_schema
-        pages = flatten_entries(rows).withColumn("page", paging.page_number(F.col("rank"), settings.page_size))
         batches = os.path.join(out_dir, "_pages")
-        sink.write_parquet_batches(pages.drop("rank"), batches)
-        path = sink.merge_csv(spark, sink.batch_files(spark, batches), out_dir, num_files)
+        if ranked:
+            pages = flatten_entries(rows).withColumn("page", paging.page_number(F.col("rank"), settings.page_size))
+            sink.write_parquet_batches(pages.drop("rank"), batches)
+            files = sink.batch_files(spark, batches)
+        else:
+            chunks = max(1, -(-total // settings.page_size))
+            flat = flatten_entries(rows)
+            key = F.col(quote_name(ENTRY_KEY))
+            flat.repartitionByRange(chunks, key).sortWithinPartitions(key).write.mode("errorifexists").options(
+                **sink.BATCH_PARQUET_OPTIONS
+            ).parquet(batches)
+            files = fs.list_files(spark, batches)
+        path = sink.merge_csv(spark, files, out_dir, num_files, uniform=True)
         fs.delete_own(spark, batches)
         return path, text_schema
     if fmt == "json":
-        return sink.write_dataset(rows, "json", out_dir, num_files, order_col="rank"), rows.drop("rank").schema
+        order = "rank" if ranked else None
+        path = sink.write_dataset(rows, "json", out_dir, num_files, order_col=order, known_rows=total)
+        return path, rows.drop("rank").schema
     raise ValueError(f"unsupported output format {fmt!r}")
 
 
@@ -178,6 +209,7 @@ def publish_export(
     num_files: int = 1,
     bundle_name: str | None = None,
     current: bool = False,
+    known_total: int | None = None,
 ) -> Bundle:
     """Run one export and publish it into ``upload_dir`` (see module doc).
 
@@ -196,7 +228,7 @@ def publish_export(
             raise ValueError(f"unsupported output format {settings.output_file_type!r}")
         paging.check_positive("page_size", settings.page_size)
         paging.check_positive("max_entries", settings.max_entries, allow_none=True)
-        rows, available = export_rows(index, settings, current)
+        rows, available = export_rows(index, settings, current, need_rank=False, known_total=known_total)
         summary = paging.export_summary(available, settings.max_entries)
         known.num_entries_available = available
         data = ManifestData(
@@ -211,7 +243,7 @@ def publish_export(
         ext = settings.output_file_type
         if settings.zip_output:
             work = new_work_dir(spark, "export_data")
-            data_path, schema = _write_data(spark, rows, settings, work, num_files)
+            data_path, schema = _write_data(spark, rows, settings, work, num_files, summary["num_entries_exported"])
             text = json.dumps(manifest(data, json.loads(schema.json())), indent=4)
             shard_files = [data_path] if num_files == 1 else fs.list_files(spark, data_path)
             name = bundle_name or _free_name(spark, upload_dir, base, True, taken)
@@ -224,7 +256,7 @@ def publish_export(
             fs.delete_own(spark, work)
             return Bundle(name, os.path.join(upload_dir, name), True, ext, json.loads(text), archives=archives)
         staging = os.path.join(upload_dir, f".staging-{uuid.uuid4().hex}")
-        data_path, schema = _write_data(spark, rows, settings, staging, num_files)
+        data_path, schema = _write_data(spark, rows, settings, staging, num_files, summary["num_entries_exported"])
         text = json.dumps(manifest(data, json.loads(schema.json())), indent=4)
         fs.write_text(spark, os.path.join(staging, "metadata.json"), text)
         fs.drop_checksums(spark, staging)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +76,37 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     shared_dir(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    The few steps that run Python in tasks (JSON validity, zip packing)
+    import it there. The package is zipped once into the shared folder and
+    added with ``addPyFile``, the programmatic form of ``--py-files``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = shared_dir(spark)
+    # Spark copies the archive to every executor, so its source only has to be
+    # readable by the driver; a remote shared folder falls back to a local one.
+    folder = _local(root) if "://" not in root else tempfile.mkdtemp(prefix="entryflow-pkg-")
+    target = os.path.join(folder, f"entryflow-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", compression=zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
+
+
+def _local(path: str) -> str:
+    return path[len("file:") :] if path.startswith("file:") else path

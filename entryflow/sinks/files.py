@@ -129,6 +129,7 @@ def write_dataset(
     num_files: int = 1,
     key: str = ENTRY_KEY,
     order_col: str | None = None,
+    known_rows: int | None = None,
 ) -> str:
     """Write a merged dataset as ``out_dir/data.<fmt>``.
 
@@ -160,7 +161,7 @@ def write_dataset(
         oc = order_col or key
         text = df.select(F.col(quote_name(oc)).alias("__o"), json_text_of_row(df, (order_col,) if order_col else ()).alias("text"))
         if num_files == 1:
-            return json_array.write_single_array(text, "__o", "text", out_dir, "data.json")
+            return json_array.write_single_array(text, "__o", "text", out_dir, "data.json", known_rows)
         target = os.path.join(out_dir, "data.json")
         json_array.write_sharded_arrays(text, "__o", "text", target, num_files)
         return target
@@ -183,10 +184,22 @@ def merge_parquet(spark: SparkSession, batch_paths: list[str], out_dir: str, num
     return write_dataset(scan_parquet_batches(spark, batch_paths), "parquet", out_dir, num_files, key)
 
 
-def merge_csv(spark: SparkSession, batch_paths: list[str], out_dir: str, num_files: int = 1, key: str = ENTRY_KEY) -> str:
-    """Convert Parquet page files into CSV with nested columns as JSON text."""
+def merge_csv(
+    spark: SparkSession,
+    batch_paths: list[str],
+    out_dir: str,
+    num_files: int = 1,
+    key: str = ENTRY_KEY,
+    uniform: bool = False,
+) -> str:
+    """Convert Parquet page files into CSV with nested columns as JSON text.
+
+    ``uniform`` says all files were written with one schema (pages staged by
+    this engine), so their footers need not be compared first.
+    """
     if not batch_paths:
         raise ValueError("no page files to merge")
     from entryflow.sources.batches import scan_parquet_batches
 
-    return write_dataset(scan_parquet_batches(spark, batch_paths), "csv", out_dir, num_files, key)
+    pages = spark.read.parquet(*batch_paths) if uniform else scan_parquet_batches(spark, batch_paths)
+    return write_dataset(pages, "csv", out_dir, num_files, key)

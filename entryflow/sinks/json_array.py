@@ -34,19 +34,30 @@ def _framed(df: DataFrame, order_col: str, text_col: str, group_cols: list[str])
     return joined.select(*group_cols, o.alias(order_col), line.alias("value"))
 
 
-def write_single_array(df: DataFrame, order_col: str, text_col: str, out_dir: str, file_name: str) -> str:
+def write_single_array(
+    df: DataFrame, order_col: str, text_col: str, out_dir: str, file_name: str, known_rows: int | None = None
+) -> str:
     """Write all rows as one JSON array file ``out_dir/file_name``; returns its path.
 
     One task writes the file, so this is meant for one export's data, whose
     size the export cap bounds; sharded output uses ``write_sharded_arrays``.
+    With ``known_rows`` the framing needs no extra pass: in the single sorted
+    partition a row's position is its ``monotonically_increasing_id``.
     """
     staging = os.path.join(out_dir, "_staging_" + file_name)
     target = os.path.join(out_dir, file_name)
-    if df.select(order_col).limit(1).count() == 0:
+    rows = known_rows if known_rows is not None else df.select(order_col).count()
+    if rows == 0:
         fs.write_text(df.sparkSession, target, "[]\n")
         return target
-    framed = _framed(df.select(order_col, text_col), order_col, text_col, [])
-    framed.repartition(1).sortWithinPartitions(order_col).select("value").write.mode("errorifexists").text(staging)
+    ordered = df.select(order_col, text_col).repartition(1).sortWithinPartitions(order_col)
+    pos = F.monotonically_increasing_id()
+    line = F.concat(
+        F.when(pos == 0, F.lit("[")).otherwise(F.lit(",")),
+        F.col(quote_name(text_col)),
+        F.when(pos == rows - 1, F.lit("]")).otherwise(F.lit("")),
+    )
+    ordered.select(line.alias("value")).write.mode("errorifexists").text(staging)
     parts = fs.list_files(df.sparkSession, staging)
     fs.rename(df.sparkSession, parts[0], target)
     fs.delete_own(df.sparkSession, staging)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from entryflow.operators.union import union_batches
+from entryflow.session import ship_package
 
 _FOOTER = T.StructType([T.StructField("path", T.StringType()), T.StructField("schema", T.StringType())])
 
@@ -33,6 +34,7 @@ def _read_footers(batches):
 
 def file_schemas(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
     """Files grouped by their Parquet schema (footers read by the executors)."""
+    ship_package(spark)
     listing = spark.createDataFrame([(p,) for p in paths], "path string")
     footers = listing.repartition(max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4)))
     groups: dict[str, list[str]] = {}

@@ -92,6 +92,28 @@ class FieldSelection:
     def columns(self, schema: T.StructType) -> list[Column]:
         return [c for _, c in self.named_columns(schema)]
 
+    def flat_columns(self, schema: T.StructType) -> list[tuple[str, Column]]:
+        """Kept struct leaves as flat columns named by dotted path.
+
+        Equal to flattening the projected rows, without rebuilding the
+        structs first: a cheaper plan when the output is flat anyway.
+        Arrays of structs stay whole (with only their kept fields).
+        """
+        out: list[tuple[str, Column]] = []
+
+        def visit(col: Column, dtype: T.DataType, path: tuple[str, ...]) -> None:
+            if isinstance(dtype, T.StructType):
+                for field in dtype.fields:
+                    visit(col.getField(field.name), field.dataType, path + (field.name,))
+                return
+            built = self._build(col, dtype, path)
+            if built is not None:
+                out.append((".".join(path), built))
+
+        for field in schema.fields:
+            visit(F.col(quote_name(field.name)), field.dataType, (field.name,))
+        return out
+
 
 def _holds_struct(dtype: T.DataType) -> bool:
     while isinstance(dtype, T.ArrayType):

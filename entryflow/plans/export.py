@@ -36,6 +36,7 @@ from entryflow.plans.settings import (
     OUTPUT_FILE_TYPES,
     ExportSettings,
     export_matches,
+    flat_output_columns,
     match_predicate,
     output_columns,
 )
@@ -133,6 +134,7 @@ def export_rows(
     current: bool = False,
     need_rank: bool = True,
     known_total: int | None = None,
+    flat: bool = False,
 ) -> tuple[DataFrame, int]:
     """The capped export rows (nested) and the number of matches.
 
@@ -141,13 +143,13 @@ def export_rows(
     matches are counted first with a narrow aggregation; the distributed
     rank (a range shuffle and a checkpoint) is built only when the cap cuts
     the result or ``need_rank`` asks for page numbers. Without it the rows
-    carry no ``rank`` column and writers order them by key.
+    carry no ``rank`` column and writers order them by key. ``flat`` asks
+    for the kept leaves as dotted-name columns (read from a snapshot).
     """
     predicate = match_predicate(index, settings)
     if current:
-        matches = index.where(F.coalesce(predicate, F.lit(False))).select(
-            F.col(quote_name(ENTRY_KEY)), *output_columns(index, settings)
-        )
+        cols = flat_output_columns(index, settings) if flat else output_columns(index, settings)
+        matches = index.where(F.coalesce(predicate, F.lit(False))).select(F.col(quote_name(ENTRY_KEY)), *cols)
         total = known_total if known_total is not None else index.where(F.coalesce(predicate, F.lit(False))).count()
     else:
         matches = export_matches(index, settings)
@@ -159,6 +161,10 @@ def export_rows(
     return ranked.capped(settings.max_entries), ranked.total
 
 
+# Rows per staging file when CSV is staged as Parquet before conversion.
+STAGE_ROWS = 100_000
+
+
 def _write_data(
     spark: SparkSession, rows: DataFrame, settings: ExportSettings, out_dir: str, num_files: int, total: int
 ) -> tuple[str, T.StructType]:
@@ -177,12 +183,16 @@ def _write_data(
             empty = stringify_nested(flatten_entries(rows.drop("rank")))
             return sink.write_dataset(empty, "csv", out_dir, 1), text_schema
         batches = os.path.join(out_dir, "_pages")
+        # Staging files hold whole pages, at least STAGE_ROWS rows each, so a
+        # tiny page size does not turn into thousands of tiny files.
+        pages_per_file = max(1, -(-STAGE_ROWS // settings.page_size))
         if ranked:
-            pages = flatten_entries(rows).withColumn("page", paging.page_number(F.col("rank"), settings.page_size))
+            page = paging.page_number(F.col("rank"), settings.page_size)
+            pages = flatten_entries(rows).withColumn("page", F.floor((page - 1) / pages_per_file).cast("bigint") + 1)
             sink.write_parquet_batches(pages.drop("rank"), batches)
             files = sink.batch_files(spark, batches)
         else:
-            chunks = max(1, -(-total // settings.page_size))
+            chunks = max(1, -(-total // (settings.page_size * pages_per_file)))
             flat = flatten_entries(rows)
             key = F.col(quote_name(ENTRY_KEY))
             flat.repartitionByRange(chunks, key).sortWithinPartitions(key).write.mode("errorifexists").options(
@@ -228,7 +238,8 @@ def publish_export(
             raise ValueError(f"unsupported output format {settings.output_file_type!r}")
         paging.check_positive("page_size", settings.page_size)
         paging.check_positive("max_entries", settings.max_entries, allow_none=True)
-        rows, available = export_rows(index, settings, current, need_rank=False, known_total=known_total)
+        flat = current and settings.output_file_type in ("parquet", "csv")
+        rows, available = export_rows(index, settings, current, need_rank=False, known_total=known_total, flat=flat)
         summary = paging.export_summary(available, settings.max_entries)
         known.num_entries_available = available
         data = ManifestData(

@@ -85,6 +85,12 @@ def output_columns(index: DataFrame, settings: ExportSettings, key: str = ENTRY_
     return [c for name, c in sel.named_columns(index.schema) if name != key]
 
 
+def flat_output_columns(index: DataFrame, settings: ExportSettings, key: str = ENTRY_KEY) -> list[Column]:
+    """The projected non-key leaves of an export as flat dotted-name columns."""
+    sel = FieldSelection(settings.include, settings.exclude, always=(key,))
+    return [c.alias(name) for name, c in sel.flat_columns(index.schema) if name != key]
+
+
 def export_matches(index: DataFrame, settings: ExportSettings, key: str = ENTRY_KEY) -> DataFrame:
     """Current entries in scope and meeting the criteria, projected for output."""
     return latest_matching(index, match_predicate(index, settings), output_columns(index, settings, key), key)

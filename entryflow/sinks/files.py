@@ -36,6 +36,8 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "lineSep": "\n",
 }
+# Reading back: an unquoted empty field is null and a quoted one ("") the empty
+# string; the null marker is a text that never occurs, so "" is not mistaken for it.
 CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -43,7 +45,7 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "FAILFAST",
 }

@@ -71,3 +71,35 @@ def write_snapshot(entries: DataFrame, path: str) -> str:
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def changes_between(index: DataFrame, predicate: Column, t1: str, t2: str) -> DataFrame:
+    """Entries that entered, changed in or left a selection between two times.
+
+    For each entry, its state as of ``t1`` and as of ``t2`` (latest row at or
+    before each time) is judged by ``predicate``. ``entered``: selected at
+    ``t2`` but not at ``t1``; ``changed``: selected at both with a newer row
+    at ``t2``; ``left``: selected at ``t1`` but not at ``t2``. Only the key,
+    the version and one flag are shuffled, in a single aggregation.
+    """
+    v = F.col(VERSION_COLUMN)
+    at1, at2 = v <= F.lit(t1).cast("timestamp"), v <= F.lit(t2).cast("timestamp")
+    narrow = index.select(
+        F.col(ENTRY_KEY).alias(ENTRY_KEY), v.alias("__v"), F.coalesce(predicate, F.lit(False)).alias("__m"),
+        at1.alias("__a1"), at2.alias("__a2"),
+    )
+    per_entry = narrow.groupBy(ENTRY_KEY).agg(
+        F.max_by(F.when(F.col("__a1"), F.col("__m")), F.when(F.col("__a1"), F.col("__v"))).alias("m1"),
+        F.max(F.when(F.col("__a1"), F.col("__v"))).alias("v1"),
+        F.max_by(F.when(F.col("__a2"), F.col("__m")), F.when(F.col("__a2"), F.col("__v"))).alias("m2"),
+        F.max(F.when(F.col("__a2"), F.col("__v"))).alias("v2"),
+    )
+    m1, m2 = F.coalesce(F.col("m1"), F.lit(False)), F.coalesce(F.col("m2"), F.lit(False))
+    change = (
+        F.when(m2 & ~m1, "entered")
+        .when(m2 & m1 & (F.col("v2") > F.col("v1")), "changed")
+        .when(m1 & ~m2, "left")
+    )
+    return per_entry.select(ENTRY_KEY, change.alias("change"), F.col("v2").alias(VERSION_COLUMN)).where(
+        F.col("change").isNotNull()
+    )

@@ -19,7 +19,13 @@ from entryflow.functions.paths import quote_name
 from entryflow.operators import access, criteria, paging, projection, snapshot
 from entryflow.plans.settings import export_matches, match_predicate, matching_keys, standard_settings
 from entryflow.schema import VERSION_COLUMN
-from entryflow.plans.targets import DEMO_CRITERIA, DEMO_CURSOR, SNAPSHOT_TIME, busiest_upload
+from entryflow.plans.targets import (
+    DEMO_CRITERIA,
+    DEMO_CURSOR,
+    LATER_SNAPSHOT_TIME,
+    SNAPSHOT_TIME,
+    busiest_upload,
+)
 from entryflow.session import new_work_dir
 from entryflow.sources.tables import read_table, scan_entries
 
@@ -200,3 +206,14 @@ def standard_export_rows(spark: SparkSession, tables_dir: str, cap: int = STANDA
     index = _index(spark, tables_dir)
     ranked = paging.rank_by_key(export_matches(index, standard_request(spark, tables_dir)))
     return ranked.capped(cap)
+
+
+def export_changes_since_job(
+    spark: SparkSession, tables_dir: str, since: str = SNAPSHOT_TIME, until: str = LATER_SNAPSHOT_TIME
+) -> DataFrame:
+    """Entries that entered, changed in or left the standard export between two times.
+
+    This is what an incremental refresh of an earlier export has to write.
+    """
+    index = _index(spark, tables_dir)
+    return snapshot.changes_between(index, match_predicate(index, standard_request(spark, tables_dir)), since, until)

@@ -7,7 +7,7 @@ compare a job's output with its statement here.
 
 from __future__ import annotations
 
-from entryflow.plans.targets import BUSIEST_UPLOAD_SQL, SNAPSHOT_TIME
+from entryflow.plans.targets import BUSIEST_UPLOAD_SQL, LATER_SNAPSHOT_TIME, SNAPSHOT_TIME
 
 # The latest indexed row of every entry.
 CURRENT_ENTRIES_CTE = """
@@ -230,3 +230,33 @@ FROM ranked WHERE rank <= 100000 GROUP BY 1"""
 EXPORT_ROWS_SQL = f"""
 WITH {STANDARD_MATCHES_CTE}
 SELECT {EXPORT_LEAVES_SQL} FROM ranked WHERE rank <= 100000"""
+
+# Latest row per entry at two times, judged by the standard request's selection.
+EXPORT_CHANGES_SINCE_SQL = f"""
+WITH {BUSIEST_UPLOAD_SQL},
+flagged AS (
+  SELECT entry_id, last_processing_time,
+         {VISIBLE_TO_TARGET_SQL} AND coalesce(entry_type = 'ELNSample', false) AS m
+  FROM entry_index
+),
+s1 AS (
+  SELECT entry_id, m AS m1, last_processing_time AS v1 FROM flagged
+  WHERE last_processing_time <= TIMESTAMPTZ '{SNAPSHOT_TIME}+00'
+  QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY last_processing_time DESC) = 1
+),
+s2 AS (
+  SELECT entry_id, m AS m2, last_processing_time AS v2 FROM flagged
+  WHERE last_processing_time <= TIMESTAMPTZ '{LATER_SNAPSHOT_TIME}+00'
+  QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY last_processing_time DESC) = 1
+),
+both_times AS (
+  SELECT coalesce(s2.entry_id, s1.entry_id) AS entry_id, coalesce(m1, false) AS m1, v1,
+         coalesce(m2, false) AS m2, v2
+  FROM s1 FULL OUTER JOIN s2 ON s1.entry_id = s2.entry_id
+)
+SELECT entry_id,
+       CASE WHEN m2 AND NOT m1 THEN 'entered' WHEN m2 AND m1 AND v2 > v1 THEN 'changed'
+            WHEN m1 AND NOT m2 THEN 'left' END AS change,
+       v2 AS last_processing_time
+FROM both_times
+WHERE (m2 AND NOT m1) OR (m2 AND m1 AND v2 > v1) OR (m1 AND NOT m2)"""

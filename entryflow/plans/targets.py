@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # A fixed point in time for reproducible snapshots (UTC).
 SNAPSHOT_TIME = "2022-01-01 00:00:00"
 
+# A later point in time, for changes between two snapshots (UTC).
+LATER_SNAPSHOT_TIME = "2024-01-01 00:00:00"
+
 # A cursor between entry ids, for keyset paging; it need not be an entry id.
 DEMO_CURSOR = "V"
 

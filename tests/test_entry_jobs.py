@@ -35,6 +35,7 @@ CASES = [
     ("page_stats", jobs.page_stats_job, sql.PAGE_STATS_SQL, set()),
     ("export_summary", jobs.export_summary_job, sql.EXPORT_SUMMARY_SQL, set()),
     ("page_cursor_walk", jobs.page_cursor_walk_job, sql.PAGE_CURSOR_WALK_SQL, set()),
+    ("export_changes_since", jobs.export_changes_since_job, sql.EXPORT_CHANGES_SINCE_SQL, set()),
 ]
 
 

@@ -2,44 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from entryflow.functions.paths import quote_name
 
-Accessor = Callable[[Column], Column]
-
 
-def _leaf_columns(name: str, dtype: T.DataType, get: Accessor) -> list[Column]:
-    """Leaf columns below one field; ``get`` maps the row to the field's value."""
+def _leaf_columns(name: str, dtype: T.DataType, value: Column) -> list[Column]:
+    """Leaf columns below one value, named from ``name`` by underscores."""
     if isinstance(dtype, T.StructType):
         out: list[Column] = []
         for field in dtype.fields:
-            out.extend(
-                _leaf_columns(
-                    f"{name}_{field.name}",
-                    field.dataType,
-                    lambda row, g=get, f=field.name: g(row).getField(f),
-                )
-            )
+            out.extend(_leaf_columns(f"{name}_{field.name}", field.dataType, value.getField(field.name)))
         return out
     if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
         out = []
         for field in dtype.elementType.fields:
             # One list per field of the element struct, in list order.
-            def per_field(row: Column, g: Accessor = get, f: T.StructField = field) -> Column:
-                return F.transform(g(row), lambda x: x.getField(f.name))
-
-            inner_type = T.ArrayType(field.dataType)
-            if isinstance(field.dataType, (T.StructType, T.ArrayType)) and _has_struct(field.dataType):
-                out.extend(_leaf_columns(f"{name}_{field.name}", inner_type, per_field))
+            per_field = F.transform(value, _field_getter(field.name))
+            if _has_struct(field.dataType):
+                out.extend(_leaf_columns(f"{name}_{field.name}", T.ArrayType(field.dataType), per_field))
             else:
-                out.append(per_field(None).alias(f"{name}_{field.name}"))
+                out.append(per_field.alias(f"{name}_{field.name}"))
         return out
-    return [get(None).alias(name)]
+    return [value.alias(name)]
+
+
+def _field_getter(name: str):
+    return lambda x: x.getField(name)
 
 
 def _has_struct(dtype: T.DataType) -> bool:
@@ -57,9 +48,7 @@ def leaf_view(df: DataFrame) -> DataFrame:
     """
     cols: list[Column] = []
     for field in df.schema.fields:
-        base = F.col(quote_name(field.name))
-        name = field.name.replace(".", "_")
-        cols.extend(_leaf_columns(name, field.dataType, lambda _row, b=base: b))
+        cols.extend(_leaf_columns(field.name.replace(".", "_"), field.dataType, F.col(quote_name(field.name))))
     return df.select(*cols)
 
 
@@ -67,8 +56,11 @@ def is_nested(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.ArrayType, T.StructType, T.MapType))
 
 
+# Timestamps in JSON text keep microseconds and the UTC offset.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # Nested values are written with every field present, nulls included.
-JSON_TEXT_OPTIONS = {"ignoreNullFields": "false"}
+JSON_TEXT_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT}
 
 
 def json_text(col: Column) -> Column:

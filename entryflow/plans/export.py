@@ -343,3 +343,8 @@ def prepare_upload(spark: SparkSession, uploads_root: str, upload_id: str) -> st
     path = os.path.join(uploads_root, upload_id)
     fs.mkdirs(spark, path)
     return path
+
+
+# The whole export action under its usual name: scope, criteria, fields, cap,
+# data, manifest and bundle, or an error bundle and an exception.
+export_entries = publish_export

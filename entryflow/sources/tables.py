@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entryflow.functions.columns import JSON_TIMESTAMP_FORMAT
 from entryflow.schema import ENTRY_INDEX_DDL, TABLE_DDL, compact_ddl
 
 
@@ -29,11 +30,14 @@ def scan_entries(
 ) -> DataFrame:
     """Read the nested entry corpus with a declared schema.
 
-    ``fmt`` is ``parquet`` or ``json`` (JSON lines). Every stored row is
+    ``fmt`` is ``parquet``, ``json`` (JSON lines) or ``table`` (``path`` is
+    then a catalog table name, read as declared there). Every stored row is
     returned: older versions and copies are kept, nesting and nulls unchanged.
     Declaring the schema avoids an inference pass and keeps JSON and Parquet
     reads of the same rows identical.
     """
+    if fmt == "table":
+        return spark.table(path)
     paths = [path] if isinstance(path, str) else list(path)
     if not paths:
         raise ValueError("scan_entries needs at least one path")
@@ -43,5 +47,13 @@ def scan_entries(
     if fmt == "parquet":
         return reader.parquet(*paths)
     if fmt == "json":
-        return reader.option("mode", "FAILFAST").json(paths)
+        return reader.option("mode", "FAILFAST").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(paths)
     raise ValueError(f"unsupported entry format {fmt!r}")
+
+
+def write_entries_json(entries: DataFrame, path: str) -> str:
+    """Write entries as JSON lines that ``scan_entries(fmt="json")`` reads back unchanged."""
+    entries.write.mode("errorifexists").option("timestampFormat", JSON_TIMESTAMP_FORMAT).option(
+        "ignoreNullFields", "false"
+    ).json(path)
+    return path

@@ -42,3 +42,16 @@ CASES = [
 @pytest.mark.parametrize("name,job,statement,json_cols", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, sf001, duck001, name, job, statement, json_cols):
     assert_same(job(spark, sf001), duck001, statement, json_cols)
+
+
+def test_json_lines_copy_reads_the_same(spark, sf001):
+    import os
+
+    from entryflow.session import new_work_dir
+    from entryflow.sources.tables import scan_entries, write_entries_json
+    from tests.oracle import rows_of, spark_records
+
+    parquet = scan_entries(spark, os.path.join(sf001, "entry_index.parquet"))
+    folder = write_entries_json(parquet, new_work_dir(spark, "entries_json"))
+    back = scan_entries(spark, folder, fmt="json")
+    assert rows_of(back.columns, spark_records(back)) == rows_of(parquet.columns, spark_records(parquet))

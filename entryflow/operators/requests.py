@@ -1,6 +1,6 @@
 """Validate submitted export requests and check their destination uploads.
 
-Requests arrive unvalidated. Nulls take the action's defaults (scope
+Requests arrive unvalidated. Nulls take the export defaults (scope
 ``visible``, pages of 1000, Parquet, zipped, no include or exclude); the first
 failing check names the reason a request is set aside:
 

@@ -175,8 +175,8 @@ def _write_data(
         flat = flatten_entries(rows.drop("rank"))
         return sink.write_dataset(flat, "parquet", out_dir, num_files), flat.schema
     if fmt == "csv":
-        # CSV is staged as Parquet batches of about a page each, then converted,
-        # as the search loop does. Exact pages need the rank; without a cap
+        # CSV is staged as Parquet batches of whole pages, then converted to
+        # text in one pass. Exact pages need the rank; without a cap
         # cutting the result, range partitions of page size serve as batches.
         text_schema = stringify_nested(flatten_entries(rows.drop("rank"))).schema
         if total == 0:

@@ -1,8 +1,8 @@
 """SQL statements of what the page-file jobs compute (DuckDB, tables as views).
 
 DuckDB's JSON reader rejects bare ``NaN``; the statements quote such values
-where they stand as a field value (after ``:``), which is where the
-exporter's files hold them, before parsing.
+where they stand as a field value (after ``:``), which is where page files
+hold them, before parsing.
 """
 
 from __future__ import annotations

@@ -3,8 +3,8 @@
 Page batches are written one file per page (``page=<n>`` partitions), rows
 in key order; merged datasets are one file (``data.<ext>``) or ordered
 shards. Nested values are flattened for Parquet and CSV and kept whole for
-JSON. Formats follow the exporter: snappy with dictionaries for batches,
-zstd level 3 with dictionaries for merged Parquet.
+JSON. Codecs: snappy with dictionaries for batches (fast to write and
+read), zstd level 3 with dictionaries for merged Parquet (smaller at rest).
 """
 
 from __future__ import annotations

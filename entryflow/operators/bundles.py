@@ -11,8 +11,8 @@ Counters are assigned for all requests at once. For one (upload, base name,
 kind) group let the taken counters be t_1 < t_2 < ...; the number of free
 counters below t_j is g_j = t_j - (j - 1), and the i-th request (from 0) gets
 counter i + #{j : g_j <= i}. That count is a running sum over the taken and
-requested rows sorted together, so no group is ever collected in one place
-and no request is paired with every existing file.
+requested rows sorted together: a streaming window per group, linear in its
+size, and no request is ever paired with every existing file.
 """
 
 from __future__ import annotations
@@ -164,3 +164,31 @@ def prior_export_bundles(upload_files: DataFrame) -> DataFrame:
         F.col("files").cast("bigint").alias("files"),
         F.col("total_bytes").cast("bigint").alias("total_bytes"),
     )
+
+
+def upload_export_usage(uploads: DataFrame, upload_files: DataFrame) -> DataFrame:
+    """Per upload: bundles already published, their kinds, size and time span.
+
+    Every listed upload appears, with zero bundles when it has none, so the
+    result sizes storage and shows which uploads see failing exports.
+    """
+    prior = prior_export_bundles(upload_files)
+    per_upload = prior.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("bundles"),
+        F.count_if(F.col("zipped")).alias("zipped_bundles"),
+        F.count_if(F.col("is_error")).alias("error_bundles"),
+        F.sum("total_bytes").alias("bundle_bytes"),
+        F.min("start_time").alias("first_export"),
+        F.max("start_time").alias("last_export"),
+    )
+    listed = uploads.select("upload_id").distinct()
+    zero = F.lit(0).cast("bigint")
+    return listed.join(per_upload, "upload_id", "left").select(
+        "upload_id",
+        F.coalesce("bundles", zero).alias("bundles"),
+        F.coalesce("zipped_bundles", zero).alias("zipped_bundles"),
+        F.coalesce("error_bundles", zero).alias("error_bundles"),
+        F.col("bundle_bytes").cast("bigint").alias("bundle_bytes"),
+        "first_export",
+        "last_export",
+    )

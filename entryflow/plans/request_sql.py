@@ -203,3 +203,17 @@ WHERE v.reason IS NULL AND (
 EXPORT_ERROR_BUNDLE_SQL = f"""
 SELECT request_id, bundle_name, 0::BIGINT AS num_entries_exported, true AS error_present
 FROM ({ERROR_BUNDLE_NAMES_SQL})"""
+
+UPLOAD_EXPORT_USAGE_SQL = f"""
+WITH prior AS ({PRIOR_EXPORT_BUNDLES_SQL}),
+per_upload AS (
+  SELECT upload_id, count(*) AS bundles, count(*) FILTER (WHERE zipped) AS zipped_bundles,
+         count(*) FILTER (WHERE is_error) AS error_bundles, sum(total_bytes) AS bundle_bytes,
+         min(start_time) AS first_export, max(start_time) AS last_export
+  FROM prior GROUP BY upload_id
+)
+SELECT u.upload_id, coalesce(p.bundles, 0)::BIGINT AS bundles,
+       coalesce(p.zipped_bundles, 0)::BIGINT AS zipped_bundles,
+       coalesce(p.error_bundles, 0)::BIGINT AS error_bundles,
+       p.bundle_bytes::BIGINT AS bundle_bytes, p.first_export, p.last_export
+FROM (SELECT DISTINCT upload_id FROM uploads) u LEFT JOIN per_upload p ON p.upload_id = u.upload_id"""

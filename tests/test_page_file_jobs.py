@@ -26,3 +26,31 @@ def test_job_matches_sql(spark, name, job, statement, scale):
 
     tables = os.path.join(data_root(), scale)
     assert_same(job(spark, tables), duckdb_over(tables), statement)
+
+
+def test_merge_json_matches_the_run_in_the_all_runs_merge(spark):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_root
+    from tests.oracle import spark_records
+
+    tables = os.path.join(data_root(), "sf0.01")
+    files = jobs.classified_files(spark, tables)
+    run = jobs.largest_mergeable_run(files)
+    single = sorted(spark_records(jobs.merge_json_job(spark, tables, run)))
+    every = jobs.merge_page_batches_job(spark, tables).where(F.col("export_id") == run)
+    assert single == sorted((r[1], r[2]) for r in spark_records(every))
+    assert len(single) > 0
+
+
+def test_schema_groups_cover_every_readable_file(spark):
+    from pyspark.sql import functions as F
+
+    from entryflow.operators.page_files import OBJECTS
+    from tests.conftest import data_root
+
+    tables = os.path.join(data_root(), "sf0.01")
+    groups = jobs.batch_schema_groups_job(spark, tables).collect()
+    readable = jobs.classified_files(spark, tables).where(F.col("kind") == OBJECTS).count()
+    assert sum(g["files"] for g in groups) == readable
+    assert len({g["schema"] for g in groups}) == len(groups) > 1

@@ -135,6 +135,7 @@ def export_rows(
     need_rank: bool = True,
     known_total: int | None = None,
     flat: bool = False,
+    capped_input: bool = False,
 ) -> tuple[DataFrame, int]:
     """The capped export rows (nested) and the number of matches.
 
@@ -154,7 +155,8 @@ def export_rows(
     else:
         matches = export_matches(index, settings)
         total = known_total if known_total is not None else paging.count_latest_matching(index, predicate)
-    cut = settings.max_entries is not None and total > settings.max_entries
+    # ``capped_input``: the rows given are already the first matches up to the cap.
+    cut = settings.max_entries is not None and total > settings.max_entries and not capped_input
     if not (cut or need_rank):
         return matches, total
     ranked = paging.rank_by_key(matches)
@@ -220,6 +222,7 @@ def publish_export(
     bundle_name: str | None = None,
     current: bool = False,
     known_total: int | None = None,
+    capped_input: bool = False,
 ) -> Bundle:
     """Run one export and publish it into ``upload_dir`` (see module doc).
 
@@ -239,7 +242,9 @@ def publish_export(
         paging.check_positive("page_size", settings.page_size)
         paging.check_positive("max_entries", settings.max_entries, allow_none=True)
         flat = current and settings.output_file_type in ("parquet", "csv")
-        rows, available = export_rows(index, settings, current, need_rank=False, known_total=known_total, flat=flat)
+        rows, available = export_rows(
+            index, settings, current, need_rank=False, known_total=known_total, flat=flat, capped_input=capped_input
+        )
         summary = paging.export_summary(available, settings.max_entries)
         known.num_entries_available = available
         data = ManifestData(

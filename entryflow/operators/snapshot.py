@@ -73,6 +73,31 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def shared_snapshot(spark: SparkSession, index_path: str, index: DataFrame) -> DataFrame:
+    """The current-entries table of one version of the index, written once.
+
+    The table lives in the shared folder under a name derived from the index
+    files (names, sizes, modification times), so every job over the same
+    index reads the same snapshot and a changed index gets a new one. It is
+    written to a staging folder and renamed into place, so a reader never
+    sees a partial table; if another job wins the race, its table is used.
+    """
+    import uuid
+
+    from entryflow.session import shared_dir
+    from entryflow.sinks import fs
+
+    target = f"{shared_dir(spark)}/snapshots/current-{fs.fingerprint(spark, index_path)}"
+    if not fs.exists(spark, f"{target}/_SUCCESS"):
+        staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
+        current_entries(index).write.mode("errorifexists").parquet(staging)
+        try:
+            fs.rename(spark, staging, target)
+        except FileExistsError:
+            fs.delete_own(spark, staging)
+    return read_snapshot(spark, target)
+
+
 def changes_between(index: DataFrame, predicate: Column, t1: str, t2: str) -> DataFrame:
     """Entries that entered, changed in or left a selection between two times.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from entryflow.functions.columns import leaf_view, stringify_nested
 from entryflow.functions.paths import quote_name
 from entryflow.operators import access, criteria, paging, projection, snapshot
-from entryflow.plans.settings import export_matches, match_predicate, matching_keys, standard_settings
+from entryflow.plans.settings import match_predicate, standard_settings
 from entryflow.schema import VERSION_COLUMN
 from entryflow.plans.targets import (
     DEMO_CRITERIA,
@@ -26,8 +26,7 @@ from entryflow.plans.targets import (
     SNAPSHOT_TIME,
     busiest_upload,
 )
-from entryflow.session import new_work_dir
-from entryflow.sources.tables import read_table, scan_entries
+from entryflow.sources.tables import read_table, scan_entries, table_path
 
 STANDARD_CAP = paging.DEFAULT_MAX_ENTRIES
 STANDARD_PAGE_SIZE = paging.DEFAULT_PAGE_SIZE
@@ -37,6 +36,11 @@ def _index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "entry_index")
 
 
+def current_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shared current-entries snapshot of this index (written on first use)."""
+    return snapshot.shared_snapshot(spark, table_path(tables_dir, "entry_index"), _index(spark, tables_dir))
+
+
 def standard_request(spark: SparkSession, tables_dir: str, **overrides):
     """The standard export request for the busiest upload and its author."""
     target = busiest_upload(_index(spark, tables_dir), read_table(spark, tables_dir, "uploads"))
@@ -52,10 +56,8 @@ def scan_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the current-state snapshot as a table and return it read back."""
-    current = snapshot.current_entries(_index(spark, tables_dir))
-    path = snapshot.write_snapshot(current, new_work_dir(spark, "current_entries"))
-    return leaf_view(snapshot.read_snapshot(spark, path))
+    """Write the current-state snapshot as the table later jobs read; return it read back."""
+    return leaf_view(current_table(spark, tables_dir))
 
 
 def entries_as_of_job(spark: SparkSession, tables_dir: str, at: str = SNAPSHOT_TIME) -> DataFrame:
@@ -68,32 +70,29 @@ def entries_as_of_job(spark: SparkSession, tables_dir: str, at: str = SNAPSHOT_T
 
 def filter_owner_job(spark: SparkSession, tables_dir: str, scope: str = "visible") -> DataFrame:
     """Keys of the current entries in one scope for the target user."""
-    index = _index(spark, tables_dir)
     settings = standard_request(spark, tables_dir)
-    pred = access.scope_predicate(scope, settings.user_id)
-    return paging.latest_matching(index, pred, [])
+    current = current_table(spark, tables_dir)
+    return access.filter_owner(current, settings.user_id, scope).select("entry_id")
 
 
 def owner_scope_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every account, the size of the export each scope would give."""
-    index = _index(spark, tables_dir)
-    cols = ["entry_id", "last_processing_time", "main_author", "viewers", "published", "with_embargo"]
-    current = snapshot.current_entries(index.select(*cols))
+    cols = ["entry_id", "main_author", "viewers", "published", "with_embargo"]
+    current = current_table(spark, tables_dir).select(*cols)
     return access.owner_scope_counts(current, read_table(spark, tables_dir, "accounts"))
 
 
 def filter_query_job(spark: SparkSession, tables_dir: str, crit: dict | None = None) -> DataFrame:
     """Keys of the current entries meeting criteria on nested fields and arrays."""
-    index = _index(spark, tables_dir)
-    pred = criteria.criteria_predicate(index.schema, crit or DEMO_CRITERIA)
-    return paging.latest_matching(index, pred, [])
+    current = current_table(spark, tables_dir)
+    return criteria.filter_query(current, crit or DEMO_CRITERIA).select("entry_id")
 
 
 # -- projection ----------------------------------------------------------------
 
 
 def _projected_current(index: DataFrame, include, exclude) -> DataFrame:
-    """Current entries with only the selected fields.
+    """Current entries with only the selected fields, reduced from the index.
 
     The projection runs before the reduction to the latest row, so only kept
     fields are shuffled; the version column rides along when it is dropped.
@@ -107,49 +106,49 @@ def _projected_current(index: DataFrame, include, exclude) -> DataFrame:
 
 def project_include_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current entries with only results and data.results_score kept."""
-    index = _index(spark, tables_dir)
-    return leaf_view(_projected_current(index, ["results*", "data.results*"], []))
+    current = current_table(spark, tables_dir)
+    return leaf_view(projection.project_include(current, ["results*", "data.results*"]))
 
 
 def project_exclude_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current entries without results.method.method_name."""
-    index = _index(spark, tables_dir)
-    return leaf_view(_projected_current(index, [], ["results.method.method_name"]))
+    current = current_table(spark, tables_dir)
+    return leaf_view(projection.project_exclude(current, ["results.method.method_name"]))
 
 
 def flatten_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current entries as one column per struct leaf, arrays whole."""
-    flat = projection.flatten_entries(snapshot.current_entries(_index(spark, tables_dir)))
-    return leaf_view(flat)
+    return leaf_view(projection.flatten_entries(current_table(spark, tables_dir)))
 
 
 def stringify_nested_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattened current entries with every nested column as JSON text."""
-    flat = projection.flatten_entries(snapshot.current_entries(_index(spark, tables_dir)))
-    text = stringify_nested(flat)
+    text = stringify_nested(projection.flatten_entries(current_table(spark, tables_dir)))
     return text.select(*[F.col(quote_name(c)).alias(c.replace(".", "_")) for c in text.columns])
 
 
 # -- counting and paging -------------------------------------------------------
 
 
+def _standard_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = current_table(spark, tables_dir)
+    return current.where(match_predicate(current, standard_request(spark, tables_dir))).select("entry_id")
+
+
 def count_available_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of matches of the standard request before any cap."""
-    index = _index(spark, tables_dir)
-    n = paging.count_latest_matching(index, match_predicate(index, standard_request(spark, tables_dir)))
+    n = _standard_keys(spark, tables_dir).count()
     return spark.createDataFrame([(n,)], "num_entries_available bigint")
 
 
 def approx_count_available_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quick estimate of the matches: only (key, version, flag) is shuffled."""
-    index = _index(spark, tables_dir)
-    n = paging.count_latest_matching(index, match_predicate(index, standard_request(spark, tables_dir)))
+    """Quick estimate of the matches: a filtered count over the snapshot table."""
+    n = _standard_keys(spark, tables_dir).count()
     return spark.createDataFrame([(float(n),)], "estimate double")
 
 
 def _ranked_keys(spark: SparkSession, tables_dir: str) -> paging.RankedMatches:
-    index = _index(spark, tables_dir)
-    return paging.rank_by_key(matching_keys(index, standard_request(spark, tables_dir)))
+    return paging.rank_by_key(_standard_keys(spark, tables_dir))
 
 
 def limit_export_job(spark: SparkSession, tables_dir: str, cap: int = STANDARD_CAP) -> DataFrame:
@@ -166,9 +165,7 @@ def assign_pages_job(
 
 def page_after_job(spark: SparkSession, tables_dir: str, cursor: str | None = DEMO_CURSOR) -> DataFrame:
     """The next page of matches after a cursor."""
-    index = _index(spark, tables_dir)
-    keys = matching_keys(index, standard_request(spark, tables_dir))
-    return paging.page_after(keys, cursor, STANDARD_PAGE_SIZE).select(
+    return paging.page_after(_standard_keys(spark, tables_dir), cursor, STANDARD_PAGE_SIZE).select(
         "entry_id", F.col("rank").cast("int").alias("rank")
     )
 
@@ -180,9 +177,7 @@ def page_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_summary_job(spark: SparkSession, tables_dir: str, cap: int = STANDARD_CAP) -> DataFrame:
     """The manifest's totals for the standard request."""
-    index = _index(spark, tables_dir)
-    n = paging.count_latest_matching(index, match_predicate(index, standard_request(spark, tables_dir)))
-    s = paging.export_summary(n, cap)
+    s = paging.export_summary(_standard_keys(spark, tables_dir).count(), cap)
     return spark.createDataFrame(
         [(s["num_entries_exported"], s["num_entries_available"], s["reached_max_entries_limit"])],
         "num_entries_exported bigint, num_entries_available bigint, reached_max_entries_limit boolean",
@@ -196,16 +191,7 @@ def page_cursor_walk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_page_boundaries_job(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """Keys that split the matches into k nearly equal ranges for parallel writing."""
-    index = _index(spark, tables_dir)
-    keys = matching_keys(index, standard_request(spark, tables_dir))
-    return paging.approx_page_boundaries(keys, k)
-
-
-def standard_export_rows(spark: SparkSession, tables_dir: str, cap: int = STANDARD_CAP) -> DataFrame:
-    """The rows the standard export writes, nested, with their rank."""
-    index = _index(spark, tables_dir)
-    ranked = paging.rank_by_key(export_matches(index, standard_request(spark, tables_dir)))
-    return ranked.capped(cap)
+    return paging.approx_page_boundaries(_standard_keys(spark, tables_dir), k)
 
 
 def export_changes_since_job(

@@ -17,7 +17,7 @@ from entryflow.functions.paths import quote_name
 from entryflow.operators import paging
 from entryflow.operators.projection import flatten_entries
 from entryflow.plans import export as ex
-from entryflow.plans.entry_jobs import standard_request
+from entryflow.plans.entry_jobs import current_table, standard_request
 from entryflow.plans.settings import ExportSettings
 from entryflow.session import new_work_dir
 from entryflow.sinks import files as sink
@@ -26,10 +26,6 @@ from entryflow.sources.batches import scan_parquet_batches
 from entryflow.sources.tables import read_table
 
 
-def _index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "entry_index")
-
-
 def _upload_dir(spark: SparkSession, upload_id: str) -> str:
     return ex.prepare_upload(spark, new_work_dir(spark, "uploads"), upload_id)
 
@@ -42,11 +38,12 @@ def publish_standard(
     target = upload_dir or _upload_dir(spark, settings.upload_id)
     return ex.publish_export(
         spark,
-        _index(spark, tables_dir),
+        current_table(spark, tables_dir),
         settings,
         target,
         upload_files=read_table(spark, tables_dir, "upload_files"),
         num_files=num_files,
+        current=True,
     )
 
 
@@ -170,7 +167,7 @@ def verify_bundle(spark: SparkSession, bundle: ex.Bundle) -> tuple:
 
 def _standard_pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ExportSettings]:
     settings = standard_request(spark, tables_dir)
-    rows, _ = ex.export_rows(_index(spark, tables_dir), settings)
+    rows, _ = ex.export_rows(current_table(spark, tables_dir), settings, current=True)
     pages = rows.withColumn("page", paging.page_number(F.col("rank"), settings.page_size))
     return pages, settings
 
@@ -197,7 +194,7 @@ def write_json_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The standard export's rows written straight to CSV and read back."""
     settings = standard_request(spark, tables_dir)
-    rows, _ = ex.export_rows(_index(spark, tables_dir), settings)
+    rows, _ = ex.export_rows(current_table(spark, tables_dir), settings, current=True, need_rank=False)
     flat = flatten_entries(rows.drop("rank"))
     out = new_work_dir(spark, "csv")
     path = sink.write_dataset(flat, "csv", out, num_files=max(2, spark.sparkContext.defaultParallelism))

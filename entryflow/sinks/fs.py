@@ -93,3 +93,16 @@ def delete_own(spark: SparkSession, path: str) -> None:
 def local_path(path: str) -> str:
     """A plain file-system path for a ``file:`` URI or a bare path."""
     return path[len("file:") :] if path.startswith("file:") else path
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of the files under ``path``: names, sizes, modification times."""
+    import hashlib
+
+    fs, p = _fs_and_path(spark, path)
+    parts = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        status = it.next()
+        parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:20]

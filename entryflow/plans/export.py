@@ -211,7 +211,23 @@ def _write_data(
     raise ValueError(f"unsupported output format {fmt!r}")
 
 
-def publish_export(
+@dataclass
+class PreparedExport:
+    """An export whose data and manifest are written but not yet published."""
+
+    settings: ExportSettings
+    upload_dir: str
+    base: str
+    bundle_name: str | None
+    taken: tuple
+    work: str
+    data_path: str
+    shard_files: list[str]
+    manifest_text: str
+    known: ManifestData
+
+
+def prepare_export(
     spark: SparkSession,
     index: DataFrame,
     settings: ExportSettings,
@@ -223,11 +239,12 @@ def publish_export(
     current: bool = False,
     known_total: int | None = None,
     capped_input: bool = False,
-) -> Bundle:
-    """Run one export and publish it into ``upload_dir`` (see module doc).
+) -> PreparedExport | Bundle:
+    """Select, count and write an export's data and manifest, unpublished.
 
-    ``bundle_name`` fixes the published name (claimed in advance); otherwise
-    the first free name is taken. ``current`` marks ``index`` as a snapshot.
+    Returns the already published bundle when ``bundle_name`` exists (an
+    earlier attempt finished it). On failure an error bundle is published
+    and ``ExportFailed`` is raised.
     """
     if not fs.exists(spark, upload_dir):
         raise ExportFailed(f"destination upload folder {upload_dir} does not exist")
@@ -255,30 +272,16 @@ def publish_export(
             search_end_time=utc_now_iso(),
             user_input=settings.user_input(),
         )
-        base = base_name(start_iso)
-        ext = settings.output_file_type
+        # Zipped data is written in the shared folder and packed later; a
+        # directory bundle is assembled in a hidden folder inside the upload.
         if settings.zip_output:
             work = new_work_dir(spark, "export_data")
-            data_path, schema = _write_data(spark, rows, settings, work, num_files, summary["num_entries_exported"])
-            text = json.dumps(manifest(data, json.loads(schema.json())), indent=4)
-            shard_files = [data_path] if num_files == 1 else fs.list_files(spark, data_path)
-            name = bundle_name or _free_name(spark, upload_dir, base, True, taken)
-            if len(shard_files) == 1:
-                archives = [os.path.join(upload_dir, name)]
-            else:
-                stem = name[: -len(".zip")]
-                archives = [os.path.join(upload_dir, f"{stem}.part-{i:05d}.zip") for i in range(len(shard_files))]
-            zip_bundle.write_archives(spark, [(f, a, text) for f, a in zip(shard_files, archives)], f"data.{ext}").collect()
-            fs.delete_own(spark, work)
-            return Bundle(name, os.path.join(upload_dir, name), True, ext, json.loads(text), archives=archives)
-        staging = os.path.join(upload_dir, f".staging-{uuid.uuid4().hex}")
-        data_path, schema = _write_data(spark, rows, settings, staging, num_files, summary["num_entries_exported"])
+        else:
+            work = os.path.join(upload_dir, f".staging-{uuid.uuid4().hex}")
+        data_path, schema = _write_data(spark, rows, settings, work, num_files, summary["num_entries_exported"])
         text = json.dumps(manifest(data, json.loads(schema.json())), indent=4)
-        fs.write_text(spark, os.path.join(staging, "metadata.json"), text)
-        fs.drop_checksums(spark, staging)
-        name = _publish_dir(spark, staging, upload_dir, base, taken, bundle_name)
-        final = os.path.join(upload_dir, name)
-        return Bundle(name, final, False, ext, json.loads(text), data_path=os.path.join(final, os.path.basename(data_path)))
+        shards = [data_path] if num_files == 1 or not settings.zip_output else fs.list_files(spark, data_path)
+        return PreparedExport(settings, upload_dir, base_name(start_iso), bundle_name, taken, work, data_path, shards, text, known)
     except ExportFailed:
         raise
     except Exception as exc:
@@ -287,6 +290,75 @@ def publish_export(
         raise ExportFailed(f"export failed: {exc}", bundle) from exc
 
 
+def finish_exports(spark: SparkSession, prepared: list[PreparedExport]) -> list[Bundle]:
+    """Publish prepared exports: every zip archive in one parallel job, then directories.
+
+    Directory bundles get their manifest last and are renamed into place;
+    zipped bundles are packed by the executors and linked into place.
+    """
+    bundles: list[Bundle | None] = [None] * len(prepared)
+    packing = []
+    for i, p in enumerate(prepared):
+        ext = p.settings.output_file_type
+        if not p.settings.zip_output:
+            continue
+        name = p.bundle_name or _free_name(spark, p.upload_dir, p.base, True, p.taken)
+        if len(p.shard_files) == 1:
+            archives = [os.path.join(p.upload_dir, name)]
+        else:
+            stem = name[: -len(".zip")]
+            archives = [os.path.join(p.upload_dir, f"{stem}.part-{k:05d}.zip") for k in range(len(p.shard_files))]
+        packing.extend((f, a, p.manifest_text, f"data.{ext}") for f, a in zip(p.shard_files, archives))
+        bundles[i] = Bundle(name, os.path.join(p.upload_dir, name), True, ext, json.loads(p.manifest_text), archives=archives)
+    if packing:
+        zip_bundle.write_archives(spark, packing).collect()
+    for i, p in enumerate(prepared):
+        if p.settings.zip_output:
+            fs.delete_own(spark, p.work)
+            continue
+        fs.write_text(spark, os.path.join(p.work, "metadata.json"), p.manifest_text)
+        fs.drop_checksums(spark, p.work)
+        name = _publish_dir(spark, p.work, p.upload_dir, p.base, p.taken, p.bundle_name)
+        final = os.path.join(p.upload_dir, name)
+        bundles[i] = Bundle(
+            name, final, False, p.settings.output_file_type, json.loads(p.manifest_text),
+            data_path=os.path.join(final, os.path.basename(p.data_path)),
+        )
+    return bundles
+
+
+def publish_export(
+    spark: SparkSession,
+    index: DataFrame,
+    settings: ExportSettings,
+    upload_dir: str,
+    upload_files: DataFrame | None = None,
+    start_time: datetime | None = None,
+    num_files: int = 1,
+    bundle_name: str | None = None,
+    current: bool = False,
+    known_total: int | None = None,
+    capped_input: bool = False,
+) -> Bundle:
+    """Run one export and publish it into ``upload_dir`` (see module doc).
+
+    ``bundle_name`` fixes the published name (claimed in advance); otherwise
+    the first free name is taken. ``current`` marks ``index`` as a snapshot.
+    """
+    prepared = prepare_export(
+        spark, index, settings, upload_dir, upload_files, start_time, num_files, bundle_name, current,
+        known_total, capped_input,
+    )
+    if isinstance(prepared, Bundle):
+        return prepared
+    try:
+        return finish_exports(spark, [prepared])[0]
+    except Exception as exc:
+        prepared.known.error_info = traceback.format_exc()
+        bundle = publish_error_bundle(spark, upload_dir, settings, prepared.known, prepared.taken)
+        raise ExportFailed(f"export failed: {exc}", bundle) from exc
+
+
 def _already_published(spark: SparkSession, upload_dir: str, name: str, fmt: str) -> Bundle:
     """A claimed bundle an earlier attempt of the same run already published."""
     path = os.path.join(upload_dir, name)
@@ -310,7 +382,7 @@ def publish_error_bundle(
     if settings.zip_output:
         name = bundle_name or _free_name(spark, upload_dir, ERROR_BUNDLE_BASE, True, taken)
         archive = os.path.join(upload_dir, name)
-        zip_bundle.write_archives(spark, [(None, archive, text)], "data").collect()
+        zip_bundle.write_archives(spark, [(None, archive, text, "data")]).collect()
         return Bundle(name, archive, True, settings.output_file_type, json.loads(text), archives=[archive])
     staging = os.path.join(upload_dir, f".staging-{uuid.uuid4().hex}")
     fs.mkdirs(spark, staging)

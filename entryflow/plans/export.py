@@ -1,9 +1,10 @@
 """The export: matches → cap → fields → data file(s) → manifest → published bundle.
 
-``publish_export`` runs one export request end to end as one Spark plan per
-step. Rows never pass through the driver: executors scan, reduce to the
-current entries, filter, rank and write; the driver handles only counts,
-names and the manifest.
+``publish_export`` (also available as ``export_entries``) runs one export
+request end to end: ``prepare_export`` selects, counts and writes the data
+and the manifest text, ``finish_exports`` publishes. Rows never pass through
+the driver: executors scan, reduce to the current entries, filter, rank and
+write; the driver handles only counts, names and the manifest.
 
 Publishing never overwrites. A directory bundle is assembled in a hidden
 staging folder inside the upload, the manifest is written last, and the

@@ -64,11 +64,14 @@ def write_single_array(
     return target
 
 
-def write_arrays_by_group(df: DataFrame, group_col: str, order_col: str, text_col: str, out_dir: str) -> None:
+def write_arrays_by_group(
+    df: DataFrame, group_col: str, order_col: str, text_col: str, out_dir: str, file_name: str | None = None
+) -> None:
     """One JSON array file per group, ``out_dir/<group_col>=<value>/part-*``.
 
     Rows of a group are written by one task in ``order_col`` order; the
-    number of groups written in parallel is unbounded.
+    number of groups written in parallel is unbounded. With ``file_name``
+    each group's file is renamed to it (one metadata operation per group).
     """
     framed = _framed(df.select(group_col, order_col, text_col), order_col, text_col, [group_col])
     (
@@ -79,6 +82,14 @@ def write_arrays_by_group(df: DataFrame, group_col: str, order_col: str, text_co
         .partitionBy(group_col)
         .text(out_dir)
     )
+    if file_name:
+        spark = df.sparkSession
+        for folder in fs.list_dirs(spark, out_dir):
+            parts = fs.list_files(spark, folder)
+            if len(parts) != 1:
+                raise RuntimeError(f"expected one file in {folder}, found {len(parts)}")
+            fs.rename(spark, parts[0], os.path.join(folder, file_name))
+            fs.drop_checksums(spark, folder)
 
 
 def write_sharded_arrays(df: DataFrame, order_col: str, text_col: str, out_dir: str, shards: int) -> list[str]:

@@ -169,22 +169,34 @@ STAGE_ROWS = 100_000
 
 
 def _write_data(
-    spark: SparkSession, rows: DataFrame, settings: ExportSettings, out_dir: str, num_files: int, total: int
+    spark: SparkSession,
+    rows: DataFrame,
+    settings: ExportSettings,
+    out_dir: str,
+    num_files: int,
+    total: int,
+    staged: bool = False,
 ) -> tuple[str, T.StructType]:
-    """Write the data member(s) into ``out_dir``; returns the path and the row schema."""
+    """Write the data member(s) into ``out_dir``; returns the path and the row schema.
+
+    ``staged`` says the rows come from a staged Parquet table, capped and
+    small: single files are then written without a shuffle, and CSV needs no
+    second Parquet stage.
+    """
     fmt = settings.output_file_type
     ranked = "rank" in rows.columns
     if fmt == "parquet":
         flat = flatten_entries(rows.drop("rank"))
-        return sink.write_dataset(flat, "parquet", out_dir, num_files), flat.schema
+        return sink.write_dataset(flat, "parquet", out_dir, num_files, small_input=staged), flat.schema
     if fmt == "csv":
         # CSV is staged as Parquet batches of whole pages, then converted to
         # text in one pass. Exact pages need the rank; without a cap
         # cutting the result, range partitions of page size serve as batches.
         text_schema = stringify_nested(flatten_entries(rows.drop("rank"))).schema
-        if total == 0:
-            empty = stringify_nested(flatten_entries(rows.drop("rank")))
-            return sink.write_dataset(empty, "csv", out_dir, 1), text_schema
+        if total == 0 or staged:
+            # Staged rows are already a Parquet stage of the export.
+            flat = flatten_entries(rows.drop("rank"))
+            return sink.write_dataset(flat, "csv", out_dir, num_files, small_input=staged), text_schema
         batches = os.path.join(out_dir, "_pages")
         # Staging files hold whole pages, at least STAGE_ROWS rows each, so a
         # tiny page size does not turn into thousands of tiny files.
@@ -207,7 +219,7 @@ def _write_data(
         return path, text_schema
     if fmt == "json":
         order = "rank" if ranked else None
-        path = sink.write_dataset(rows, "json", out_dir, num_files, order_col=order, known_rows=total)
+        path = sink.write_dataset(rows, "json", out_dir, num_files, order_col=order, known_rows=total, small_input=staged)
         return path, rows.drop("rank").schema
     raise ValueError(f"unsupported output format {fmt!r}")
 
@@ -279,7 +291,9 @@ def prepare_export(
             work = new_work_dir(spark, "export_data")
         else:
             work = os.path.join(upload_dir, f".staging-{uuid.uuid4().hex}")
-        data_path, schema = _write_data(spark, rows, settings, work, num_files, summary["num_entries_exported"])
+        data_path, schema = _write_data(
+            spark, rows, settings, work, num_files, summary["num_entries_exported"], staged=capped_input
+        )
         text = json.dumps(manifest(data, json.loads(schema.json())), indent=4)
         shards = [data_path] if num_files == 1 or not settings.zip_output else fs.list_files(spark, data_path)
         return PreparedExport(settings, upload_dir, base_name(start_iso), bundle_name, taken, work, data_path, shards, text, known)

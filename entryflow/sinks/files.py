@@ -105,11 +105,16 @@ def read_json_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     ).select("page", (F.col("__p") + 1).cast("bigint").alias("position"), "text")
 
 
-def _single_file(df: DataFrame, writer_fmt: str, options: dict, out_dir: str, file_name: str, sort_cols) -> str:
+def _single_file(
+    df: DataFrame, writer_fmt: str, options: dict, out_dir: str, file_name: str, sort_cols, small_input: bool = False
+) -> str:
     staging = os.path.join(out_dir, "_staging_" + file_name)
     target = os.path.join(out_dir, file_name)
+    # A small input (bounded by the cap) is read by the writing task itself;
+    # otherwise many tasks scan and filter and one task sorts and writes.
+    gathered = df.coalesce(1) if small_input else df.repartition(1)
     (
-        df.repartition(1)
+        gathered
         .sortWithinPartitions(*sort_cols)
         .write.mode("errorifexists")
         .options(**options)
@@ -132,6 +137,7 @@ def write_dataset(
     key: str = ENTRY_KEY,
     order_col: str | None = None,
     known_rows: int | None = None,
+    small_input: bool = False,
 ) -> str:
     """Write a merged dataset as ``out_dir/data.<fmt>``.
 
@@ -144,7 +150,9 @@ def write_dataset(
     if fmt == "parquet":
         data = df.drop(order_col) if order_col else df
         if num_files == 1:
-            return _single_file(data, "parquet", MERGED_PARQUET_OPTIONS, out_dir, "data.parquet", _order(data, key))
+            return _single_file(
+                data, "parquet", MERGED_PARQUET_OPTIONS, out_dir, "data.parquet", _order(data, key), small_input
+            )
         target = os.path.join(out_dir, "data.parquet")
         data.repartitionByRange(num_files, *_order(data, key)).sortWithinPartitions(*_order(data, key)).write.mode(
             "errorifexists"
@@ -153,7 +161,7 @@ def write_dataset(
     if fmt == "csv":
         data = stringify_nested(df.drop(order_col) if order_col else df)
         if num_files == 1:
-            return _single_file(data, "csv", CSV_WRITE_OPTIONS, out_dir, "data.csv", _order(data, key))
+            return _single_file(data, "csv", CSV_WRITE_OPTIONS, out_dir, "data.csv", _order(data, key), small_input)
         target = os.path.join(out_dir, "data.csv")
         data.repartitionByRange(num_files, *_order(data, key)).sortWithinPartitions(*_order(data, key)).write.mode(
             "errorifexists"
@@ -163,7 +171,7 @@ def write_dataset(
         oc = order_col or key
         text = df.select(F.col(quote_name(oc)).alias("__o"), json_text_of_row(df, (order_col,) if order_col else ()).alias("text"))
         if num_files == 1:
-            return json_array.write_single_array(text, "__o", "text", out_dir, "data.json", known_rows)
+            return json_array.write_single_array(text, "__o", "text", out_dir, "data.json", known_rows, small_input)
         target = os.path.join(out_dir, "data.json")
         json_array.write_sharded_arrays(text, "__o", "text", target, num_files)
         return target

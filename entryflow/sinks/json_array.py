@@ -35,7 +35,13 @@ def _framed(df: DataFrame, order_col: str, text_col: str, group_cols: list[str])
 
 
 def write_single_array(
-    df: DataFrame, order_col: str, text_col: str, out_dir: str, file_name: str, known_rows: int | None = None
+    df: DataFrame,
+    order_col: str,
+    text_col: str,
+    out_dir: str,
+    file_name: str,
+    known_rows: int | None = None,
+    small_input: bool = False,
 ) -> str:
     """Write all rows as one JSON array file ``out_dir/file_name``; returns its path.
 
@@ -50,7 +56,8 @@ def write_single_array(
     if rows == 0:
         fs.write_text(df.sparkSession, target, "[]\n")
         return target
-    ordered = df.select(order_col, text_col).repartition(1).sortWithinPartitions(order_col)
+    picked = df.select(order_col, text_col)
+    ordered = (picked.coalesce(1) if small_input else picked.repartition(1)).sortWithinPartitions(order_col)
     pos = F.monotonically_increasing_id()
     line = F.concat(
         F.when(pos == 0, F.lit("[")).otherwise(F.lit(",")),

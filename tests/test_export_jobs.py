@@ -96,3 +96,25 @@ def test_failure_publishes_error_bundle(spark, sf001):
         data = json.loads(zf.read("metadata.json"))["data"]
     assert data["error_info"] and data["num_entries_exported"] == 0
     assert os.listdir(local_path(upload)) == ["export_entries_error.zip"]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
+def test_staged_export_equals_direct_export(spark, sf001, fmt):
+    from entryflow.plans.entry_jobs import current_table, standard_request
+    from entryflow.plans.staging import stage_requests
+    from entryflow.session import new_work_dir
+    from tests.oracle import rows_of, spark_records
+
+    settings = standard_request(spark, sf001, output_file_type=fmt, zip_output=False, max_entries=300)
+    snapshot = current_table(spark, sf001)
+    direct = ex.publish_export(spark, snapshot, settings, jobs._upload_dir(spark, settings.upload_id), current=True)
+    staged = stage_requests(snapshot, [(1, settings)], 300, new_work_dir(spark, "staged_one"))
+    via_stage = ex.publish_export(
+        spark, staged.rows(spark, 1), settings, jobs._upload_dir(spark, settings.upload_id),
+        current=True, known_total=staged.totals[1], capped_input=True,
+    )
+    assert direct.data["num_entries_exported"] == via_stage.data["num_entries_exported"] == 300
+    assert direct.data["reached_max_entries_limit"] and via_stage.data["reached_max_entries_limit"]
+    a, b = ex.read_bundle_rows(spark, direct), ex.read_bundle_rows(spark, via_stage)
+    assert a.columns == b.columns
+    assert rows_of(a.columns, spark_records(a)) == rows_of(b.columns, spark_records(b))

@@ -90,13 +90,46 @@ def write_arrays_by_group(
         .text(out_dir)
     )
     if file_name:
-        spark = df.sparkSession
-        for folder in fs.list_dirs(spark, out_dir):
-            parts = fs.list_files(spark, folder)
-            if len(parts) != 1:
-                raise RuntimeError(f"expected one file in {folder}, found {len(parts)}")
-            fs.rename(spark, parts[0], os.path.join(folder, file_name))
-            fs.drop_checksums(spark, folder)
+        name_group_files(df.sparkSession, out_dir, file_name)
+
+
+def _renamer(file_name: str):
+    def rename(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            for folder in pdf["folder"]:
+                local = fs.local_path(folder)
+                parts = [n for n in os.listdir(local) if not n.startswith((".", "_"))]
+                if parts == [file_name]:
+                    continue
+                if len(parts) != 1:
+                    raise RuntimeError(f"expected one file in {folder}, found {len(parts)}")
+                os.rename(os.path.join(local, parts[0]), os.path.join(local, file_name))
+                for side in os.listdir(local):
+                    if side.startswith(".") and side.endswith(".crc"):
+                        os.remove(os.path.join(local, side))
+            yield pd.DataFrame({"folder": pdf["folder"]})
+
+    return rename
+
+
+def name_group_files(spark: SparkSession, out_dir: str, file_name: str) -> None:
+    """Rename the single data file of every group folder to ``file_name``.
+
+    The renames run in the executors, many folders per task, so the cost does
+    not grow with the number of groups on the driver. A replayed task finds
+    the file already renamed and leaves it.
+    """
+    from entryflow.session import ship_package
+
+    folders = fs.list_dirs(spark, out_dir)
+    if not folders:
+        return
+    ship_package(spark)
+    listing = spark.createDataFrame([(f,) for f in folders], "folder string")
+    listing = listing.repartition(max(1, min(len(folders), spark.sparkContext.defaultParallelism * 2)))
+    listing.mapInPandas(_renamer(file_name), "folder string").collect()
 
 
 def write_sharded_arrays(df: DataFrame, order_col: str, text_col: str, out_dir: str, shards: int) -> list[str]:

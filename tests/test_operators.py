@@ -321,3 +321,52 @@ def test_empty_json_array(spark):
     path = json_array.write_single_array(df, "k", "text", out, "data.json")
     with open(local_path(path), encoding="utf-8") as fh:
         assert json.load(fh) == []
+
+
+def test_latest_rows_with_a_hot_group_of_copies(spark):
+    from datetime import datetime, timedelta
+
+    from entryflow.operators.snapshot import current_entries
+
+    # Made-up change log: one entry holds a third of all rows as exact copies,
+    # older versions arrive late, and a null version never wins.
+    t0 = datetime(2024, 1, 1)
+    rows = [("hot", t0 + timedelta(days=2), "newest")] * 1000
+    rows += [("hot", t0, "old")] * 5
+    rows += [(f"e{i % 400}", t0 + timedelta(hours=i), f"v{i}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "entry_id string, last_processing_time timestamp, state string").repartition(7)
+    want = {}
+    for key, ts, state in rows:
+        if key not in want or ts > want[key][0]:
+            want[key] = (ts, state)
+    got = {r["entry_id"]: (r["last_processing_time"], r["state"]) for r in current_entries(df).collect()}
+    assert got == want
+
+
+def test_scope_counts_with_a_hot_author(spark):
+    # Made-up entries: one author owns a third of them; viewers repeat and hold nulls.
+    rows = []
+    for i in range(900):
+        author = "hot" if i % 3 == 0 else f"a{i % 50}"
+        viewers = [f"a{i % 7}", f"a{i % 7}", None] if i % 4 else None
+        rows.append((f"e{i}", author, viewers, i % 5 != 0, i % 11 == 0 if i % 13 else None))
+    df = spark.createDataFrame(rows, "entry_id string, main_author string, viewers array<string>, published boolean, with_embargo boolean")
+    users = ["hot", "a0", "a3", "a6", "nobody"]
+    accounts = spark.createDataFrame([(u,) for u in users], "user_id string")
+    got = {r["user_id"]: r.asDict() for r in access.owner_scope_counts(df, accounts).collect()}
+
+    def public(r):
+        return bool(r[3]) and r[4] is False
+
+    for u in users:
+        own = [r for r in rows if r[1] == u]
+        shared = [r for r in rows if r[1] == u or (r[2] is not None and u in r[2])]
+        want = {
+            "user_id": u,
+            "public": sum(public(r) for r in rows),
+            "user": len(own),
+            "shared": len(shared),
+            "visible": sum(public(r) or r in shared for r in rows),
+            "staging": sum(r[3] is False for r in shared),
+        }
+        assert got[u] == want

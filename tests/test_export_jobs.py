@@ -118,3 +118,21 @@ def test_staged_export_equals_direct_export(spark, sf001, fmt):
     a, b = ex.read_bundle_rows(spark, direct), ex.read_bundle_rows(spark, via_stage)
     assert a.columns == b.columns
     assert rows_of(a.columns, spark_records(a)) == rows_of(b.columns, spark_records(b))
+
+
+def test_csv_export_keeps_free_text_exactly(spark, sf001):
+    from entryflow.plans.entry_jobs import current_table, standard_request
+    from entryflow.plans.settings import match_predicate
+
+    settings = standard_request(
+        spark, sf001, output_file_type="csv", zip_output=True, criteria={}, include=("data.description",),
+        exclude=(), max_entries=None,
+    )
+    snapshot = current_table(spark, sf001)
+    bundle = ex.publish_export(spark, snapshot, settings, jobs._upload_dir(spark, settings.upload_id), current=True)
+    back = {r[0]: r[1] for r in ex.read_bundle_rows(spark, bundle).collect()}
+    matches = snapshot.where(match_predicate(snapshot, settings))
+    want = {r[0]: r[1] for r in matches.select("entry_id", "data.description").collect()}
+    assert back == want
+    tricky = [v for v in want.values() if v is not None and ("\n" in v or '"' in v or "\r" in v or v != v.strip())]
+    assert tricky

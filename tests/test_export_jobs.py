@@ -120,17 +120,21 @@ def test_staged_export_equals_direct_export(spark, sf001, fmt):
     assert rows_of(a.columns, spark_records(a)) == rows_of(b.columns, spark_records(b))
 
 
-def test_csv_export_keeps_free_text_exactly(spark, sf001):
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_text_exports_keep_free_text_exactly(spark, sf001, fmt):
     from entryflow.plans.entry_jobs import current_table, standard_request
     from entryflow.plans.settings import match_predicate
 
     settings = standard_request(
-        spark, sf001, output_file_type="csv", zip_output=True, criteria={}, include=("data.description",),
+        spark, sf001, output_file_type=fmt, zip_output=True, criteria={}, include=("data.description",),
         exclude=(), max_entries=None,
     )
     snapshot = current_table(spark, sf001)
     bundle = ex.publish_export(spark, snapshot, settings, jobs._upload_dir(spark, settings.upload_id), current=True)
-    back = {r[0]: r[1] for r in ex.read_bundle_rows(spark, bundle).collect()}
+    rows = ex.read_bundle_rows(spark, bundle)
+    if fmt == "json":
+        rows = rows.select("entry_id", "data.description")
+    back = {r[0]: r[1] for r in rows.collect()}
     matches = snapshot.where(match_predicate(snapshot, settings))
     want = {r[0]: r[1] for r in matches.select("entry_id", "data.description").collect()}
     assert back == want

@@ -26,7 +26,7 @@ from entryflow.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Different words whose tokens a task remembers before it starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 def byte_letters() -> dict[str, int]:

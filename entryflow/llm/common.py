@@ -15,7 +15,7 @@ from entryflow.session import ensure_checkpoint_dir, new_work_dir, ship_package
 #: Bytes of text that a Python step turns into arrays at once.
 PIECE_BYTES = 4 << 20
 #: Rows and bytes that Spark hands to a Python worker at once; texts can be long.
-BATCH_ROWS, BATCH_BYTES = 2_000, 32 << 20
+BATCH_ROWS, BATCH_BYTES = 1_000, 16 << 20
 
 
 def prepare(spark: SparkSession) -> None:

@@ -38,6 +38,14 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+_MARKS = bytes(c if c == 10 or c > 127 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def plain(text: str | None) -> bytes:
+    """Lower-cased UTF-8 text with spaces for all ASCII marks; line breaks stay."""
+    return (text or "").lower().encode().translate(_MARKS)
+
+
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one array, and where each text starts (and ends)."""
     column = column.cast(pa.large_string()).fill_null("")

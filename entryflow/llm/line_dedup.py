@@ -1,6 +1,6 @@
 """Remove lines that repeat, word for word or nearly, across a corpus.
 
-Lines are compared in plain form: lower case, letters and digits only. Equal
+Lines are compared in plain form: lower case, without punctuation. Equal
 plain lines are one form. Forms whose SimHash fingerprints agree on a block of
 bits and differ in few are candidates, and count as one line if their edit
 similarity is high enough. Of each connected group the first line stays.
@@ -13,10 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entryflow.llm.common import Forest, bounded_groups, connected_components, prepare, stored
+from entryflow.llm.common import Forest, bounded_groups, connected_components, plain, prepare, stored
 from entryflow.llm.near_duplicates import fingerprint_links, majority_bits
 from entryflow.sources.tables import read_table
 
@@ -28,11 +28,6 @@ SIMILARITY = 0.8
 GROUP_LINES = 500
 
 
-def plain(text: str | Column) -> Column:
-    """The text in lower case with every run of other characters than letters and digits as a space."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
-
-
 def line_forms(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Every line of at least ``least_words`` words: (doc_id, line, form, fingerprint).
 
@@ -43,9 +38,9 @@ def line_forms(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
         word_hash, form_hash = xxhash.xxh64_intdigest, xxhash.xxh3_128_digest
         for batch in batches:
             owners, places, forms, hashes, begins = [], [], [], [], []
-            for owner, text in enumerate(batch.column("plain").to_pylist()):
-                for place, line in enumerate(text.split("\n")):
-                    words = line.encode().split()
+            for owner, text in enumerate(batch.column("text").to_pylist()):
+                for place, line in enumerate(plain(text).split(b"\n")):
+                    words = line.split()
                     if len(words) >= least_words:
                         owners.append(owner)
                         places.append(place)
@@ -59,7 +54,7 @@ def line_forms(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
                 names=["doc_id", "line", "form", "fingerprint"],
             )
 
-    return docs.where("text is not null").select("doc_id", plain("text").alias("plain")).mapInArrow(
+    return docs.where("text is not null").select("doc_id", "text").mapInArrow(
         read, "doc_id long, line int, form binary, fingerprint long"
     )
 
@@ -103,11 +98,12 @@ def similar_links(similarity: float, radius: int):
             found = []
             for members in column.to_pylist():
                 forest, links = Forest(len(members)), []
+                texts = [b" ".join(plain(m["text"]).split()).decode() for m in members]
                 prints = np.array([m["fingerprint"] for m in members], np.int64).view(np.uint64)
                 for i in range(1, len(members)):
                     for j in np.flatnonzero(np.bitwise_count(prints[:i] ^ prints[i]) <= radius).tolist():
                         if forest.root(i) != forest.root(j) and edit_similarity(
-                            members[i]["text"], members[j]["text"], similarity
+                            texts[i], texts[j], similarity
                         ) >= similarity:
                             forest.join(i, j)
                             links.append({"a": members[i]["id"], "b": members[j]["id"]})
@@ -144,9 +140,9 @@ def repeated_lines(
     )
     # A repeated doc_id may bring other lines; a text can miss a wanted line then, which is not compared.
     candidates = (
-        docs.select("doc_id", plain("text").alias("plain")).join(wanted, "doc_id")
-        .select(F.split("plain", "\n").alias("lines"), F.explode("wanted").alias("one"))
-        .select("one.group", "one.id", "one.fingerprint", F.trim(F.get("lines", F.col("one.line"))).alias("text"))
+        docs.select("doc_id", "text").join(wanted, "doc_id")
+        .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("one"))
+        .select("one.group", "one.id", "one.fingerprint", F.get("lines", F.col("one.line")).alias("text"))
         .where("text is not null")
     )
     links = bounded_groups(candidates, "group", GROUP_LINES).select(

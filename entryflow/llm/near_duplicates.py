@@ -158,9 +158,12 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id; columns as they were."""
+    """One document of each group of near-duplicates, the one with the smallest doc_id; columns as they were.
+
+    Rows that share a doc_id stay or go together; rows without one stay.
+    """
     kept = group_near_duplicates(docs, words, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ Shards travel to tasks by shuffle; no fingerprints pass through the driver.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,36 +30,45 @@ SHARD_ROWS = 2_000
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
-def simhash(text: bytes, words: int = SHINGLE_WORDS) -> int:
-    """The 64-bit SimHash of a text's word shingles, as a signed number; 0 without words."""
+def shingle_hashes(text: bytes, words: int = SHINGLE_WORDS) -> list[int]:
+    """XXH64 of every run of ``words`` words, or of all words if there are fewer; none without words."""
     tokens = text.translate(_LOWER).split()
     if not tokens:
-        return 0
-    joined = b" ".join(tokens)
-    ends = np.cumsum([len(t) + 1 for t in tokens])
-    last = ends[min(words, len(tokens)) - 1 :].tolist()
-    first = [0, *ends.tolist()]
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a : b - 1], SEED) for a, b in zip(first, last, strict=False)], np.uint64)
-    return majority_bits(hashes, np.zeros(1, np.int64))[0]
+        return []
+    joined, digest = b" ".join(tokens), xxhash.xxh64_intdigest
+    first = [0, *accumulate(len(t) + 1 for t in tokens)]
+    last = first[min(words, len(tokens)) :]
+    return [digest(joined[a : b - 1], SEED) for a, b in zip(first, last, strict=False)]
 
 
 def majority_bits(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """For each run of hashes, a number with the bits that over half of them have set."""
-    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    """For each run of hashes, a number with the bits that over half of them have set.
+
+    Every sixteenth bit is summed at once in a 16-bit counter of its own, over
+    pieces short enough that no counter overflows. Runs must not be empty.
+    """
+    pieces = np.union1d(begins, np.arange(0, len(hashes), 1 << 15))
+    counts = np.zeros((len(pieces), 64), np.int64)
+    for bit in range(16):
+        lanes = np.add.reduceat((hashes >> np.uint64(bit)) & np.uint64(0x0001000100010001), pieces)
+        counts[:, bit::16] = lanes.astype("<u8").view("<u2").reshape(-1, 4)
+    ones = np.add.reduceat(counts, np.searchsorted(pieces, begins), axis=0)
     sizes = np.diff(begins, append=len(hashes))
-    ones = np.add.reduceat(bits, begins, axis=0, dtype=np.int64)
     return np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
 def fingerprints(words: int = SHINGLE_WORDS):
-    """A column function: the SimHash of every whole text; null counts as empty."""
+    """A column function: the SimHash of every whole text; null counts as empty, and no words give 0."""
 
     @F.arrow_udf("long")
     def of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
-            values = [simhash(t, words) if t else 0 for t in column.cast(pa.binary()).to_pylist()]
-            yield pa.array(values, pa.int64())
+            hashes = [np.array(shingle_hashes(t or b"", words), np.uint64) for t in column.cast(pa.binary()).to_pylist()]
+            sizes = np.array([len(h) for h in hashes], np.int64)
+            values, full = np.zeros(len(sizes), np.int64), sizes > 0
+            if full.any():
+                values[full] = majority_bits(np.concatenate(hashes), (np.cumsum(sizes) - sizes)[full])
+            yield pa.array(values)
 
     return of
 

@@ -65,6 +65,31 @@ def text_pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[pa.Array
         yield column.slice(begin, end - begin)
 
 
+def letter_grams(column: pa.Array, order: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams of the texts as 32-bit numbers, and how many each text has.
+
+    Lower-cased letters count; anything else in ASCII separates words and is
+    one space. Each text starts with as many spaces as an n-gram is long, so that no
+    n-gram holds letters of two texts.
+    """
+    letters = np.arange(256, dtype=np.uint8)
+    letters[:128] = 32
+    letters[97:123] = np.arange(97, 123)
+    flat, starts = flat_text(column)
+    lengths = np.diff(starts) + order
+    begins = np.cumsum(lengths) - lengths
+    padded = np.full(int(lengths.sum()), 32, np.uint8)
+    padded[np.arange(len(flat)) + np.repeat(begins + order - starts[:-1], np.diff(starts))] = letters[flat]
+    keep = np.ones(len(padded), bool)
+    keep[1:] = (padded[1:] != 32) | (padded[:-1] != 32)
+    keep[begins[:, None] + np.arange(order)] = True
+    text = np.append(padded[keep], np.full(order - 1, 32, np.uint8)).astype(np.uint32)
+    grams = np.zeros(len(text) - order + 1, np.uint32)
+    for i in range(order):
+        grams = (grams << np.uint32(8)) | text[i : len(text) - order + 1 + i]
+    return grams, np.add.reduceat(keep, begins, dtype=np.int64)
+
+
 def labelled_sample(labels: DataFrame, column: str, rows: int) -> DataFrame:
     """At most ``rows`` labelled documents as (doc_id, label), the same ones on every run.
 

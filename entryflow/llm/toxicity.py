@@ -19,10 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from entryflow.llm.common import flat_text, labelled_sample, prepare, text_pieces
+from entryflow.llm.common import labelled_sample, letter_grams, prepare, text_pieces
 from entryflow.sources.tables import read_table
 
-ORDER = 4
 DISCOUNT = 0.75
 #: Slots of the broadcast table of log-ratios: its size is fixed (16 MB) for any corpus.
 SLOT_BITS = 22
@@ -39,31 +38,6 @@ class ToxicityModel:
     weights: tuple[float, float, float]
 
 
-def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All n-grams of the texts as 32-bit numbers, and how many each text has.
-
-    Lower-cased letters count; anything else in ASCII separates words and is
-    one space. Each text starts with as many spaces as an n-gram is long, so that no
-    n-gram holds letters of two texts.
-    """
-    letters = np.arange(256, dtype=np.uint8)
-    letters[:128] = 32
-    letters[97:123] = np.arange(97, 123)
-    flat, starts = flat_text(column)
-    lengths = np.diff(starts) + ORDER
-    begins = np.cumsum(lengths) - lengths
-    padded = np.full(int(lengths.sum()), 32, np.uint8)
-    padded[np.arange(len(flat)) + np.repeat(begins + ORDER - starts[:-1], np.diff(starts))] = letters[flat]
-    keep = np.ones(len(padded), bool)
-    keep[1:] = (padded[1:] != 32) | (padded[:-1] != 32)
-    keep[begins[:, None] + np.arange(ORDER)] = True
-    text = np.append(padded[keep], np.full(ORDER - 1, 32, np.uint8)).astype(np.uint32)
-    grams = np.zeros(len(text) - ORDER + 1, np.uint32)
-    for i in range(ORDER):
-        grams = (grams << np.uint32(8)) | text[i : len(text) - ORDER + 1 + i]
-    return grams, np.add.reduceat(keep, begins, dtype=np.int64)
-
-
 def _slots(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint32(2654435761)) >> np.uint32(32 - SLOT_BITS)
 
@@ -79,7 +53,7 @@ def ngram_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             labels, begin = batch.column("label").to_numpy(zero_copy_only=False), 0
             for piece in text_pieces(batch.column("text")):
-                grams, sizes = _grams(piece)
+                grams, sizes = letter_grams(piece)
                 label = np.repeat(labels[begin : begin + len(piece)], sizes)
                 begin += len(piece)
                 found, seen = np.unique(grams, return_counts=True)
@@ -188,7 +162,7 @@ def log_likelihood_gap(ratios: Broadcast):
         for column in texts:
             means, excesses = [np.zeros(0)], [np.zeros(0)]
             for piece in text_pieces(column):
-                grams, sizes = _grams(piece)
+                grams, sizes = letter_grams(piece)
                 ratio = table[_slots(grams)].astype(float)
                 begins = np.cumsum(sizes) - sizes
                 means.append(np.add.reduceat(ratio, begins) / sizes)

@@ -56,9 +56,9 @@ class ContextTrees:
             total, kinds = np.zeros((2, len(grams[-1]), len(languages)))
             np.add.at(total, context, seen)
             np.add.at(kinds, context, seen > 0)
-            escape = np.where(total > 0, np.log2((total + kinds) / np.maximum(kinds, 1)), 0)
+            escape = np.where(total > 0, np.log2(np.maximum(total + kinds, 1) / np.maximum(kinds, 1)), 0)
             shorter = costs[-1][np.searchsorted(grams[-1], known & np.uint32((1 << 8 * (size - 1)) - 1))]
-            own = np.log2((total + kinds)[context] / np.maximum(seen, 1))
+            own = np.log2(np.maximum(total + kinds, 1)[context] / np.maximum(seen, 1))
             escapes.append(escape)
             costs.append(np.where(seen > 0, own, escape[context] + shorter))
             grams.append(known)

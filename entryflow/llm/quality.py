@@ -103,12 +103,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
         docs.select("doc_id", "text", drawn.alias("drawn")).join(F.broadcast(trusted), "doc_id", "left")
         .where("label = 1 or drawn").select(shapes()("text").alias("shape"), "label", "drawn").toArrow()
     )
+    if not len(sample):
+        return QualityModel(np.zeros(WIDTH**2 + 4), 0.0, 0.5)
     columns = {name: sample[name].combine_chunks() for name in sample.column_names}
     features = columns["shape"].flatten().to_numpy().reshape(len(sample), -1).astype(float)
     good = columns["label"].fill_null(0).to_numpy() == 1
     free = columns["drawn"].to_numpy(zero_copy_only=False)
     if not good.any() or not free.any():
-        return QualityModel(np.zeros(features.shape[1] or WIDTH**2 + 4), 0.0, 0.5)
+        return QualityModel(np.zeros(features.shape[1]), 0.0, 0.5)
     middle, spread = features.mean(axis=0), features.std(axis=0)
     spread[spread < 1e-6] = np.inf
     scaled = np.column_stack([np.clip((features - middle) / spread, -8, 8), np.ones(len(features))])

@@ -166,16 +166,17 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, hot_share: float
                     rows.append((int(smallest[i]), doc, int(begins[i]), b" ".join(words[begins[i] : ends[i]])))
             yield table(rows, ["minimiser", "doc_id", "begin", "packed"], [pa.int64(), pa.int64(), pa.int32(), pa.binary()])
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 words, begins, smallest = _runs(text, window)
-                ends = np.append(begins[1:], len(words) - window + 1)
+                ends = np.append(begins[1:], len(words) - window + 1) + window - 1
                 for i in np.flatnonzero(np.isin(smallest, hot)).tolist():
-                    for place in range(begins[i], ends[i]):
-                        rows.append((xxhash.xxh3_128_digest(b" ".join(words[place : place + window])), doc, place))
-            yield table(rows, ["digest", "doc_id", "begin"], [pa.binary(), pa.int64(), pa.int32()])
+                    packed = b" ".join(words[begins[i] : ends[i]])
+                    rows.append((xxhash.xxh3_128_digest(packed), doc, int(begins[i]), int(ends[i]), packed))
+            yield table(rows, ["run", "doc_id", "begin", "end", "packed"],
+                        [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.binary()])
 
     def table(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
         columns = list(zip(*rows, strict=True)) or [()] * len(names)
@@ -184,10 +185,45 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, hot_share: float
     spans = bucket_repeats(docs.mapInArrow(pack, "minimiser long, doc_id long, begin int, packed binary"), window)
     if not len(hot):
         return spans
-    windows = stored(docs.mapInArrow(digest, "digest binary, doc_id long, begin int"), "hot-windows")
-    firsts = windows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    again = windows.join(firsts, "digest").where("first < doc_id")
-    return spans.union(again.select("doc_id", "begin", (F.col("begin") + window).alias("end")))
+    runs = stored(
+        docs.mapInArrow(pack_hot, "run binary, doc_id long, begin int, end int, packed binary"), "hot-runs"
+    )
+    return spans.union(hot_repeats(runs, window))
+
+
+def hot_repeats(runs: DataFrame, window: int) -> DataFrame:
+    """Spans of repeated windows among packed strings (run, doc_id, begin, end, packed) of any skew.
+
+    ``run`` is the string's digest. A string that an earlier document has too
+    is repeated as a whole, so only the first document of each different string
+    looks at single windows.
+    """
+
+    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for run, first, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                words = packed.split()
+                rows += [(xxhash.xxh3_128_digest(b" ".join(words[i : i + window])), run, first, i)
+                         for i in range(len(words) - window + 1)]
+            columns = list(zip(*rows, strict=True)) or [()] * 4
+            yield pa.record_batch(
+                [pa.array(c, k) for c, k in zip(columns, (pa.binary(), pa.binary(), pa.int64(), pa.int32()), strict=True)],
+                names=["window", "run", "first", "place"],
+            )
+
+    different = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.first("packed").alias("packed"))
+    windows = stored(different.mapInArrow(windows_of, "window binary, run binary, first long, place int"), "hot-windows")
+    earliest = windows.groupBy("window").agg(F.min("first").alias("earliest"), F.max("first").alias("last"))
+    again = (
+        windows.join(earliest.where("earliest < last"), "window").where("earliest < first")
+        .groupBy("run").agg(F.collect_set("place").alias("places"))
+    )
+    firsts = windows.groupBy("run").agg(F.min("first").alias("first")).join(again, "run", "left")
+    marked = runs.select("run", "doc_id", "begin", "end").join(firsts, "run")
+    whole = marked.where("first < doc_id").select("doc_id", "begin", "end")
+    part = marked.where("first = doc_id").select("doc_id", "begin", F.explode("places").alias("place"))
+    return whole.union(part.select("doc_id", F.col("begin") + F.col("place"), F.col("begin") + F.col("place") + window))
 
 
 def cut_spans():

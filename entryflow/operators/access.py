@@ -50,21 +50,26 @@ def is_unpublished(cols: AccessColumns = DEFAULT_ACCESS) -> Column:
 def scope_predicate(
     scope: str, user: str | None, cols: AccessColumns = DEFAULT_ACCESS
 ) -> Column:
-    """A null-safe boolean column that is true for entries in ``scope`` for ``user``."""
+    """A filter condition for the entries in ``scope`` for ``user``.
+
+    It may be null, which a filter takes as false: a null never grants access.
+    To store it as a flag, wrap it in ``coalesce``.
+    """
     if scope not in SCOPES:
         raise ValueError(f"unknown owner scope {scope!r}; expected one of {SCOPES}")
+    public = F.col(cols.published) & ~F.col(cols.with_embargo)
     if scope == "public":
-        return is_public(cols)
+        return public
     u = F.lit(user)
-    own = _true(F.col(cols.main_author) == u)
-    shared = own | _true(F.array_contains(F.col(cols.viewers), u))
+    own = F.col(cols.main_author) == u
+    shared = own | F.array_contains(F.col(cols.viewers), u)
     if scope == "user":
         return own
     if scope == "shared":
         return shared
     if scope == "visible":
-        return is_public(cols) | shared
-    return shared & is_unpublished(cols)
+        return public | shared
+    return shared & ~F.col(cols.published)
 
 
 def filter_owner(

@@ -33,10 +33,11 @@ def iso_utc_text(ts: Column) -> Column:
     Matches Python's ``datetime.isoformat()`` for aware UTC datetimes:
     ``YYYY-MM-DDTHH:MM:SS[.ffffff]+00:00``.
     """
-    seconds = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.date_format(ts, "SSSSSS")
-    frac = F.when(micros == "000000", F.lit("")).otherwise(F.concat(F.lit("."), micros))
-    return F.concat(seconds, frac, F.lit("+00:00"))
+    # Counted from the epoch in a type without time zone, so the session's zone plays no part.
+    since = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    text = (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=since)).cast("string")
+    frac = F.when(F.length(text) > 19, F.rpad(F.substring(text, 20, 7), 7, "0")).otherwise(F.lit(""))
+    return F.concat(F.translate(F.substring(text, 1, 19), " ", "T"), frac, F.lit("+00:00"))
 
 
 def bundle_base(submitted_at: Column) -> Column:
@@ -70,8 +71,8 @@ def existing_names(upload_files: DataFrame) -> DataFrame:
         "upload_id",
         "kind",
         "base",
-        F.when(F.col("__k") == "", F.lit(0)).otherwise(F.col("__k").cast("int")).alias("counter"),
-    ).distinct()
+        F.when(F.col("__k") == "", F.lit(0)).otherwise(F.col("__k").try_cast("bigint")).alias("counter"),
+    ).where("counter is not null").distinct()  # a number beyond 64 bits never is the smallest free one
 
 
 def claim_names(claims: DataFrame, upload_files: DataFrame) -> DataFrame:
@@ -153,6 +154,7 @@ def prior_export_bundles(upload_files: DataFrame) -> DataFrame:
         F.lit(":"),
         F.regexp_extract("bundle_name", _STAMP, 4),
         F.regexp_extract("bundle_name", _STAMP, 5),
+        F.lit("+00:00"),
     )
     start = F.when(F.col("bundle_name").rlike(_STAMP), F.expr("try_cast(__stamp AS timestamp)"))
     return agg.withColumn("__stamp", stamp).select(

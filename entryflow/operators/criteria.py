@@ -42,15 +42,13 @@ def _equals(col: Column, dtype: T.DataType, value: Any) -> Column:
         return F.exists(col, lambda x: _equals(x, dtype.elementType, value))
     if value is None:
         return F.lit(False)
-    if isinstance(value, list):
-        return reduce(lambda a, b: a | b, [_equals(col, dtype, v) for v in value], F.lit(False))
     if isinstance(value, bool):
         return col == F.lit(value) if isinstance(dtype, T.BooleanType) else F.lit(False)
     if isinstance(value, (int, float)):
         return col == F.lit(value) if isinstance(dtype, _NUMERIC) else F.lit(False)
     if isinstance(value, str):
         return col == F.lit(value) if isinstance(dtype, T.StringType) else F.lit(False)
-    raise ValueError(f"unsupported criteria value {value!r}")
+    return F.lit(False)  # no field equals a list or an object
 
 
 def _path_predicate(col: Column, dtype: T.DataType, parts: list[str], value: Any) -> Column:
@@ -65,7 +63,12 @@ def _path_predicate(col: Column, dtype: T.DataType, parts: list[str], value: Any
 
 
 def criteria_predicate(schema: T.StructType, criteria: Mapping[str, Any] | str) -> Column:
-    """A null-safe predicate for a criteria map (or its JSON text)."""
+    """A filter condition for a criteria map (or its JSON text).
+
+    It may be null where a field is, which a filter takes as false; plain
+    conditions reach the Parquet scan. To store it as a flag, wrap it in
+    ``coalesce``.
+    """
     if isinstance(criteria, str):
         criteria = json.loads(criteria)
     if not isinstance(criteria, Mapping):
@@ -77,8 +80,7 @@ def criteria_predicate(schema: T.StructType, criteria: Mapping[str, Any] | str)
     for dotted, value in criteria.items():
         head, *rest = dotted.split(".")
         field = schema[head]
-        pred = _path_predicate(F.col(quote_name(head)), field.dataType, rest, value)
-        preds.append(F.coalesce(pred, F.lit(False)))
+        preds.append(_path_predicate(F.col(quote_name(head)), field.dataType, rest, value))
     return reduce(lambda a, b: a & b, preds, F.lit(True))
 
 
@@ -89,7 +91,7 @@ def filter_query(entries: DataFrame, criteria: Mapping[str, Any] | str | Column)
     ``Column`` for ranges, sets, OR and NOT.
     """
     if isinstance(criteria, Column):
-        return entries.where(F.coalesce(criteria, F.lit(False)))
+        return entries.where(criteria)
     return entries.where(criteria_predicate(entries.schema, criteria))
 
 

@@ -18,7 +18,9 @@ rank.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -231,40 +233,36 @@ def export_summary(available: int, max_entries: int | None = DEFAULT_MAX_ENTRIES
     }
 
 
-# Keys sampled per boundary search; the sampled quantile's rank error is
-# about 0.5/sqrt(n) of the matches, well inside 1% at this size.
-BOUNDARY_SAMPLE_TARGET = 200_000
+# Ranges counted for each wanted part; a boundary is off by half a range at most.
+RANGES_PER_PART = 4
+LEAST_RANGES = 200
 
 
 def approx_page_boundaries(
-    keys: DataFrame, k: int = 100, total: int | None = None, key: str = ENTRY_KEY
+    keys: DataFrame, k: int = 100, key: str = ENTRY_KEY
 ) -> DataFrame:
     """``k - 1`` keys splitting the matches into ``k`` nearly equal ranges.
 
-    Only a bounded sample of keys is sorted (all of them when there are few),
-    the same idea Spark's range partitioner uses; the sample size depends on
-    the wanted accuracy, not on the data size.
+    The keys are dealt into many ranges without sorting them. Each range's
+    number of keys and greatest key reach the driver, a few rows for each part
+    whatever the data, and the boundaries follow from their running totals.
     """
     if k < 2:
         raise ValueError("k must be at least 2")
-    kc = F.col(quote_name(key))
-    if total is None:
-        total = keys.count()
     spark = keys.sparkSession
-    if total == 0:
-        return spark.createDataFrame([], "boundary_no int, entry_id string")
-    fraction = min(1.0, BOUNDARY_SAMPLE_TARGET / total)
-    sample = keys.select(kc.alias("entry_id"))
-    if fraction < 1.0:
-        sample = sample.sample(fraction=fraction, seed=17)
-    # The sample has a bounded size, so numbering it in one ordered pass is safe.
-    sample = sample.checkpoint(eager=True) if fraction < 1.0 else sample
-    n = sample.count()
-    if n == 0:
-        return spark.createDataFrame([], "boundary_no int, entry_id string")
-    numbered = sample.withColumn("__pos", F.row_number().over(Window.orderBy("entry_id")))
-    # Boundary j is the sample element at position round(j * n / k), at least 1.
-    targets = spark.createDataFrame(
-        [(j, max(1, int(j * n / k + 0.5))) for j in range(1, k)], "boundary_no int, __pos int"
+    ranges = (
+        keys.select(F.col(quote_name(key)).alias("entry_id"))
+        .repartitionByRange(max(LEAST_RANGES, RANGES_PER_PART * k), "entry_id")
+        .groupBy(F.spark_partition_id().alias("__range"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("entry_id").alias("last"))
+        .orderBy("__range")
+        .collect()
     )
-    return targets.join(numbered, "__pos").select("boundary_no", "entry_id")
+    ends = list(accumulate(r["n"] for r in ranges))
+    rows = []
+    for j in range(1, k) if ends else ():
+        wanted = max(1, j * ends[-1] / k)
+        above = min(bisect_left(ends, wanted), len(ends) - 1)
+        nearest = above - 1 if above and wanted - ends[above - 1] < ends[above] - wanted else above
+        rows.append((j, ranges[nearest]["last"]))
+    return spark.createDataFrame(rows, "boundary_no int, entry_id string")

@@ -42,9 +42,9 @@ QUERY_FAILURES = ("bad_query", "unknown_path")
 
 def clean_text(col: Column) -> Column:
     """Strip white space, then single quotes, then double quotes, from both ends."""
-    c = F.regexp_replace(col, f"^[{_WS}]+|[{_WS}]+$", "")
-    c = F.regexp_replace(c, "^'+|'+$", "")
-    return F.regexp_replace(c, '^"+|"+$', "")
+    c = F.regexp_replace(col, rf"^[{_WS}]+|[{_WS}]+\z", "")
+    c = F.regexp_replace(c, r"^'+|'+\z", "")
+    return F.regexp_replace(c, r'^"+|"+\z', "")
 
 
 def clean_items(col: Column) -> Column:

@@ -151,8 +151,8 @@ def export_rows(
     predicate = match_predicate(index, settings)
     if current:
         cols = flat_output_columns(index, settings) if flat else output_columns(index, settings)
-        matches = index.where(F.coalesce(predicate, F.lit(False))).select(F.col(quote_name(ENTRY_KEY)), *cols)
-        total = known_total if known_total is not None else index.where(F.coalesce(predicate, F.lit(False))).count()
+        matches = index.where(predicate).select(F.col(quote_name(ENTRY_KEY)), *cols)
+        total = known_total if known_total is not None else index.where(predicate).count()
     else:
         matches = export_matches(index, settings)
         total = known_total if known_total is not None else paging.count_latest_matching(index, predicate)

@@ -176,8 +176,9 @@ def write_parquet_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each page of the standard export as its own Parquet file, read back with its page."""
     pages, _ = _standard_pages(spark, tables_dir)
     out = new_work_dir(spark, "parquet_batches")
-    sink.write_parquet_batches(flatten_entries(pages.drop("rank")), out)
-    return leaf_view(sink.read_parquet_batches(spark, out))
+    flat = flatten_entries(pages.drop("rank"))
+    sink.write_parquet_batches(flat, out)
+    return leaf_view(sink.read_parquet_batches(spark, out, flat.schema))
 
 
 def write_json_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from entryflow.functions.columns import JSON_TEXT_OPTIONS, stringify_nested
 from entryflow.functions.paths import quote_name
@@ -72,9 +73,12 @@ def write_parquet_batches(pages: DataFrame, out_dir: str, key: str = ENTRY_KEY)
     return out_dir
 
 
-def read_parquet_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Page files read back, the page number taken from each file's folder."""
-    df = spark.read.parquet(out_dir)
+def read_parquet_batches(spark: SparkSession, out_dir: str, schema: T.StructType | None = None) -> DataFrame:
+    """Page files read back, the page number taken from each file's folder.
+
+    ``schema`` (of the written pages) is needed where there may be no page at all.
+    """
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(out_dir)
     return df.select(F.col("page").cast("bigint").alias("page"), *[F.col(quote_name(c)) for c in df.columns if c != "page"])
 
 
@@ -98,6 +102,8 @@ def write_json_batches(pages: DataFrame, out_dir: str, order_col: str = "rank")
 
 def read_json_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every page file parsed back: page from the folder, 1-based position, element text."""
+    if not fs.list_dirs(spark, out_dir):
+        return spark.createDataFrame([], "page long, position long, text string")
     whole = spark.read.text(out_dir, wholetext=True)
     return whole.select(
         F.col("page").cast("bigint").alias("page"),

@@ -9,6 +9,7 @@ similarity is high enough. Of each connected group the first line stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -62,31 +63,37 @@ def line_forms(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 def edit_similarity(a: str, b: str, least: float) -> float:
     """1 - edits / length of the longer text; 0 as soon as it can't reach ``least``.
 
-    Levenshtein distance with one number per row and diagonal band, so the cost
-    grows with the allowed edits and not with the square of the length.
+    Bit-parallel Levenshtein distance over what differs between the common
+    start and end: bits of ``up`` and ``down`` say where a column of the distance
+    table rises and falls, and one pass over the longer text updates them.
     """
     if len(a) > len(b):
         a, b = b, a
-    allowed = int((1 - least) * len(b) + 1e-9)
-    if len(b) - len(a) > allowed:
+    longest = len(b)
+    allowed = int((1 - least) * longest + 1e-9)
+    if longest - len(a) > allowed:
         return 0.0
-    # reach[d]: how far into a one gets on diagonal d with the edits so far.
-    reach: dict[int, int] = {}
-    goal = len(b) - len(a)
-    for edits in range(allowed + 1):
-        now: dict[int, int] = {}
-        for d in range(-edits, edits + 1):
-            i = max(reach.get(d, -2) + 1, reach.get(d - 1, -2), reach.get(d + 1, -2) + 1) if edits else 0
-            i = min(i, len(a), len(b) - d)
-            if i < 0 or i + d < 0:
-                continue
-            while i < len(a) and i + d < len(b) and a[i] == b[i + d]:
-                i += 1
-            now[d] = i
-        if now.get(goal, -1) >= len(a):
-            return 1 - edits / max(1, len(b))
-        reach = now
-    return 0.0
+    start = len(commonprefix((a, b)))
+    a, b = a[start:], b[start:]
+    end = len(commonprefix((a[::-1], b[::-1])))
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    edits = len(a) or len(b)
+    if a:
+        places: dict[str, int] = {}
+        for i, letter in enumerate(a):
+            places[letter] = places.get(letter, 0) | 1 << i
+        full, last = (1 << len(a)) - 1, 1 << len(a) - 1
+        up, down = full, 0
+        for left, letter in zip(range(len(b) - 1, -1, -1), b, strict=True):
+            equal = places.get(letter, 0)
+            level = ((equal & up) + up ^ up) | equal
+            right_up, right_down = down | full & ~(level | up), up & level
+            edits += bool(right_up & last) - bool(right_down & last)
+            if edits - left > allowed:
+                return 0.0
+            right_up, right_down = right_up << 1 | 1, right_down << 1
+            up, down = full & (right_down | ~(equal | down | right_up)), full & right_up & (equal | down)
+    return 1 - edits / max(1, longest) if edits <= allowed else 0.0
 
 
 def similar_links(similarity: float, radius: int):

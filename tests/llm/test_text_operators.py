@@ -132,6 +132,20 @@ def test_lines_repeat_once(spark, odd, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_edit_similarity_equals_the_full_distance_table():
+    rng = random.Random(5)
+    for _ in range(2000):
+        a, b = ("".join(rng.choices("abé", k=rng.randint(0, 12))) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            corner, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                corner, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, corner + (x != y))
+        whole = 1 - row[-1] / max(1, len(a), len(b))
+        assert line_dedup.edit_similarity(a, b, 0.0) == whole
+        assert line_dedup.edit_similarity(a, b, 0.5) == (whole if whole >= 0.5 else 0.0)
+
+
 def test_reworded_benchmark_items_are_found(spark, odd, empty):
     items = [prose(100 + i, 30) for i in range(8)]
     changed = items[1].split()

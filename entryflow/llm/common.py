@@ -110,19 +110,20 @@ def bounded_groups(rows: DataFrame, key: str, limit: int) -> DataFrame:
 
     A key with more rows is dealt into chunks by hash, and each pair of chunks
     becomes a group of its own: any two rows of a key still meet in some group,
-    and a hot key is spread over many tasks. Groups of one row are left out.
+    and a hot key is spread over many tasks. Rows without a key or alone with
+    theirs are left out before anything is gathered.
     """
-    hot = (
+    shared = (
         rows.groupBy(key)
         .agg(F.count("*").alias("__rows"))
-        .where(F.col("__rows") > limit)
+        .where(F.col("__rows") > 1)
         .select(key, F.ceil(F.col("__rows") / limit).cast("int").alias("__chunks"))
     )
     values = [c for c in rows.columns if c != key]
-    chunks = F.coalesce("__chunks", F.lit(1))
+    chunks = F.col("__chunks")
     own = F.pmod(F.xxhash64(*values), chunks).cast("int")
     return (
-        rows.join(hot, key, "left")
+        rows.join(shared, key)
         .withColumn("__own", own)
         .withColumn("__other", F.explode(F.sequence(F.lit(0), chunks - 1)))
         .withColumn("__low", F.least("__own", "__other"))
@@ -181,9 +182,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.explode(F.array(F.struct("a", "least"), F.struct(F.col("b").alias("a"), "least"))).alias("edge")
         )
         edges = small.select("edge.a", F.col("edge.least").alias("b")).where("a != b").distinct().checkpoint()
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-        edges.select("b", "b").distinct()
-    )
+    members = edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+    return stored(members, "components")
 
 
 def _fingerprint(edges: DataFrame) -> tuple:

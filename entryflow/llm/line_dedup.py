@@ -141,9 +141,11 @@ def repeated_lines(
         prints.join(near, "id", "left").where("component is not null or forms > 1")
         .select("fingerprint", F.coalesce("component", "id").alias("group"))
     )
-    wanted = (
+    # A stored table has a known size: if it is small, Spark sends it to the texts rather than shuffling them.
+    wanted = stored(
         forms.join(groups, "fingerprint")
-        .groupBy("first.doc_id").agg(F.collect_list(F.struct("group", "id", "fingerprint", "first.line")).alias("wanted"))
+        .groupBy("first.doc_id").agg(F.collect_list(F.struct("group", "id", "fingerprint", "first.line")).alias("wanted")),
+        "candidate-lines",
     )
     # A repeated doc_id may bring other lines; a text can miss a wanted line then, which is not compared.
     candidates = (
@@ -156,13 +158,18 @@ def repeated_lines(
         F.explode(similar_links(similarity, radius)("members")).alias("link")
     ).select("link.*")
     same = connected_components(links)
-    classed = forms.join(same, "id", "left").withColumn("class", F.coalesce("component", "id"))
-    keepers = classed.groupBy("class").agg(F.min("first").alias("keeper"), F.sum("uses").alias("uses")).where("uses > 1")
-    return (
-        lines.join(classed.select("form", "class").join(keepers, "class"), "form")
+    classed = (
+        forms.join(same, "id", "left").where("component is not null or uses > 1")
+        .select("form", "first", F.coalesce("component", "id").alias("class"))
+    )
+    keepers = classed.groupBy("class").agg(F.min("first").alias("keeper"))
+    repeated = stored(classed.join(keepers, "class").select("form", "keeper"), "repeated-forms")
+    removed = (
+        lines.join(repeated, "form")
         .where(F.struct("doc_id", "line") != F.col("keeper"))
         .groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
     )
+    return stored(removed, "repeated-lines")
 
 
 def drop_repeated_lines(docs: DataFrame, column: str | None = None) -> DataFrame:

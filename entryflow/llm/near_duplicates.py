@@ -130,11 +130,11 @@ def shard_links(radius: int):
 
 
 def blocks(fingerprint: str, count: int) -> Column:
-    """The fingerprint's ``count`` blocks of bits, each with its number in front."""
+    """The fingerprint's ``count`` blocks of bits, at least two, each with its number above its bits."""
     edges = [64 * i // count for i in range(count + 1)]
     value = F.col(fingerprint)
     return F.array(*(
-        F.concat_ws(":", F.lit(i), F.shiftrightunsigned(value, a).bitwiseAND((1 << (b - a)) - 1))
+        F.shiftrightunsigned(value, a).bitwiseAND((1 << (b - a)) - 1) + F.lit(i << 32)
         for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
     ))
 

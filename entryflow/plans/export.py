@@ -20,6 +20,8 @@ import json
 import os
 import traceback
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -105,28 +107,42 @@ def candidate_names(base: str, zipped: bool):
         k += 1
 
 
-def _free_name(spark: SparkSession, upload_dir: str, base: str, zipped: bool, taken: tuple[set[str], set[str]]) -> str:
+def part_name(name: str, part: int) -> str:
+    """The archive that holds one data file of a zipped bundle with several."""
+    return f"{name.removesuffix('.zip')}.part-{part:05d}.zip"
+
+
+@contextmanager
+def held_name(
+    spark: SparkSession, upload_dir: str, base: str, zipped: bool, taken: tuple[set[str], set[str]], fixed: str | None
+) -> Iterator[str]:
+    """The name to publish under: ``fixed``, or the first free one, held against other exports meanwhile.
+
+    A hidden marker file holds the name. A name is free if neither a bundle nor
+    the first part of one has it.
+    """
+    if fixed:
+        yield fixed
+        return
     listed = taken[0] if zipped else taken[1]
     for name in candidate_names(base, zipped):
-        if name not in listed and not fs.exists(spark, os.path.join(upload_dir, name)):
-            return name
-    raise AssertionError("unreachable")
+        marker = os.path.join(upload_dir, f".{name}.held")
+        if not fs.create_new(spark, marker):
+            continue
+        try:
+            used = [name, part_name(name, 0)] if zipped else [name]
+            if not any(u in listed or fs.exists(spark, os.path.join(upload_dir, u)) for u in used):
+                yield name
+                return
+        finally:
+            fs.delete_own(spark, marker)
 
 
 def _publish_dir(spark: SparkSession, staging: str, upload_dir: str, base: str, taken, fixed: str | None) -> str:
     """Rename the staged folder to the first free name; never onto an existing one."""
-    names = [fixed] if fixed else candidate_names(base, False)
-    for name in names:
-        if name in taken[1]:
-            continue
-        target = os.path.join(upload_dir, name)
-        try:
-            fs.rename(spark, staging, target)
-            return name
-        except FileExistsError:
-            if fixed:
-                raise
-    raise FileExistsError(f"{fixed} already exists")
+    with held_name(spark, upload_dir, base, False, taken, fixed) as name:
+        fs.rename(spark, staging, os.path.join(upload_dir, name))
+    return name
 
 
 def export_rows(
@@ -313,20 +329,18 @@ def finish_exports(spark: SparkSession, prepared: list[PreparedExport]) -> list[
     """
     bundles: list[Bundle | None] = [None] * len(prepared)
     packing = []
-    for i, p in enumerate(prepared):
-        ext = p.settings.output_file_type
-        if not p.settings.zip_output:
-            continue
-        name = p.bundle_name or _free_name(spark, p.upload_dir, p.base, True, p.taken)
-        if len(p.shard_files) == 1:
-            archives = [os.path.join(p.upload_dir, name)]
-        else:
-            stem = name[: -len(".zip")]
-            archives = [os.path.join(p.upload_dir, f"{stem}.part-{k:05d}.zip") for k in range(len(p.shard_files))]
-        packing.extend((f, a, p.manifest_text, f"data.{ext}") for f, a in zip(p.shard_files, archives))
-        bundles[i] = Bundle(name, os.path.join(p.upload_dir, name), True, ext, json.loads(p.manifest_text), archives=archives)
-    if packing:
-        zip_bundle.write_archives(spark, packing).collect()
+    with ExitStack() as names:
+        for i, p in enumerate(prepared):
+            ext = p.settings.output_file_type
+            if not p.settings.zip_output:
+                continue
+            name = names.enter_context(held_name(spark, p.upload_dir, p.base, True, p.taken, p.bundle_name))
+            parts = range(len(p.shard_files))
+            archives = [os.path.join(p.upload_dir, part_name(name, k) if len(parts) > 1 else name) for k in parts]
+            packing.extend((f, a, p.manifest_text, f"data.{ext}") for f, a in zip(p.shard_files, archives))
+            bundles[i] = Bundle(name, os.path.join(p.upload_dir, name), True, ext, json.loads(p.manifest_text), archives=archives)
+        if packing:
+            zip_bundle.write_archives(spark, packing).collect()
     for i, p in enumerate(prepared):
         if p.settings.zip_output:
             fs.delete_own(spark, p.work)
@@ -395,9 +409,9 @@ def publish_error_bundle(
     """Publish a bundle holding only the manifest, with the error text."""
     text = json.dumps(manifest(data), indent=4)
     if settings.zip_output:
-        name = bundle_name or _free_name(spark, upload_dir, ERROR_BUNDLE_BASE, True, taken)
-        archive = os.path.join(upload_dir, name)
-        zip_bundle.write_archives(spark, [(None, archive, text, "data")]).collect()
+        with held_name(spark, upload_dir, ERROR_BUNDLE_BASE, True, taken, bundle_name) as name:
+            archive = os.path.join(upload_dir, name)
+            zip_bundle.write_archives(spark, [(None, archive, text, "data")]).collect()
         return Bundle(name, archive, True, settings.output_file_type, json.loads(text), archives=[archive])
     staging = os.path.join(upload_dir, f".staging-{uuid.uuid4().hex}")
     fs.mkdirs(spark, staging)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from entryflow.functions.columns import JSON_TEXT_OPTIONS, stringify_nested
 from entryflow.functions.paths import quote_name
 from entryflow.schema import ENTRY_KEY
+from entryflow.session import new_work_dir
 from entryflow.sinks import fs, json_array
 
 BATCH_PARQUET_OPTIONS = {"compression": "snappy", "parquet.enable.dictionary": "true"}
@@ -52,6 +53,13 @@ CSV_READ_OPTIONS = {
 }
 
 
+def set_aside(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows that a job refuses to a table ``quarantine-<label>-*`` in the shared folder; returns it."""
+    path = new_work_dir(rows.sparkSession, f"quarantine-{label}")
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _order(df: DataFrame, key: str) -> list:
     return [F.col(quote_name(key))]
 

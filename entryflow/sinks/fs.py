@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +29,11 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    fs, p = _fs_and_path(spark, path)
+    return fs.getFileStatus(p).getLen()
+
+
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs_and_path(spark, folder)
     return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
@@ -46,6 +52,17 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; false if there is one already."""
+    fs, p = _fs_and_path(spark, path)
+    try:
+        return bool(fs.createNewFile(p))
+    except Py4JJavaError:  # another caller may have been faster
+        if fs.exists(p):
+            return False
+        raise
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.mkdirs(p)

@@ -10,28 +10,26 @@ one row per array.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entryflow.functions.paths import quote_name
+from entryflow.session import ship_package
 from entryflow.sinks import fs
 
 
-def _framed(df: DataFrame, order_col: str, text_col: str, group_cols: list[str]) -> DataFrame:
-    if group_cols:
-        bounds = df.groupBy(*group_cols).agg(F.min(order_col).alias("__lo"), F.max(order_col).alias("__hi"))
-        joined = df.join(bounds, group_cols)
-    else:
-        row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-        joined = df.withColumn("__lo", F.lit(row["lo"])).withColumn("__hi", F.lit(row["hi"]))
+def _framed(df: DataFrame, order_col: str, text_col: str, group_col: str) -> DataFrame:
+    bounds = df.groupBy(group_col).agg(F.min(order_col).alias("__lo"), F.max(order_col).alias("__hi"))
     o = F.col(quote_name(order_col))
     line = F.concat(
         F.when(o == F.col("__lo"), F.lit("[")).otherwise(F.lit(",")),
         F.col(quote_name(text_col)),
         F.when(o == F.col("__hi"), F.lit("]")).otherwise(F.lit("")),
     )
-    return joined.select(*group_cols, o.alias(order_col), line.alias("value"))
+    return df.join(bounds, group_col).select(group_col, o.alias(order_col), line.alias("value"))
 
 
 def write_single_array(
@@ -72,15 +70,22 @@ def write_single_array(
 
 
 def write_arrays_by_group(
-    df: DataFrame, group_col: str, order_col: str, text_col: str, out_dir: str, file_name: str | None = None
+    df: DataFrame, group_col: str, order_col: str, text_col: str, out_dir: str, file_name: str | None = None,
+    groups: DataFrame | None = None,
 ) -> None:
     """One JSON array file per group, ``out_dir/<group_col>=<value>/part-*``.
 
     Rows of a group are written by one task in ``order_col`` order; the
     number of groups written in parallel is unbounded. With ``file_name``
     each group's file is renamed to it (one metadata operation per group).
+    Of the ``groups`` given, those without rows get an empty array.
     """
-    framed = _framed(df.select(group_col, order_col, text_col), order_col, text_col, [group_col])
+    framed = _framed(df.select(group_col, order_col, text_col), order_col, text_col, group_col)
+    if groups is not None:
+        bare = groups.select(group_col).distinct().join(df.select(group_col).distinct(), group_col, "left_anti")
+        framed = framed.unionByName(bare.select(
+            group_col, F.lit(None).cast(df.schema[order_col].dataType).alias(order_col), F.lit("[]").alias("value")
+        ))
     (
         framed.repartition(group_col)
         .sortWithinPartitions(group_col, order_col)
@@ -121,8 +126,6 @@ def name_group_files(spark: SparkSession, out_dir: str, file_name: str) -> None:
     not grow with the number of groups on the driver. A replayed task finds
     the file already renamed and leaves it.
     """
-    from entryflow.session import ship_package
-
     folders = fs.list_dirs(spark, out_dir)
     if not folders:
         return
@@ -132,19 +135,38 @@ def name_group_files(spark: SparkSession, out_dir: str, file_name: str) -> None:
     listing.mapInPandas(_renamer(file_name), "folder string").collect()
 
 
+def _shard_framer():
+    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Lines of one shard; each waits until the next one shows that it is not the last."""
+        mark, held = "[", None
+        for batch in batches:
+            lines = [] if held is None else [held]
+            for text in batch.column(0).to_pylist():
+                lines.append(mark + text)
+                mark = ","
+            if lines:
+                held = lines.pop()
+                yield pa.record_batch([pa.array(lines, pa.string())], names=["value"])
+        yield pa.record_batch([pa.array(["[]" if held is None else held + "]"])], names=["value"])
+
+    return frame
+
+
 def write_sharded_arrays(df: DataFrame, order_col: str, text_col: str, out_dir: str, shards: int) -> list[str]:
     """Range-partition rows into ordered shards, each file one JSON array.
 
-    Returns the shard files in key order. Every shard is written by its own
-    task, so the output size per task is about 1/shards of the data.
+    Returns the shard files in key order. Every shard is framed and written by
+    the task that sorted it, so the output size per task is about 1/shards of
+    the data; a shard without rows is an empty array.
     """
-    ranged = df.select(order_col, text_col).repartitionByRange(shards, order_col)
-    with_pid = ranged.withColumn("__shard", F.spark_partition_id())
-    framed = _framed(with_pid, order_col, text_col, ["__shard"])
-    framed.repartitionByRange(shards, order_col).sortWithinPartitions(order_col).select("value").write.mode(
-        "errorifexists"
-    ).text(out_dir)
-    return fs.list_files(df.sparkSession, out_dir)
+    ship_package(df.sparkSession)
+    ranged = df.select(order_col, text_col).repartitionByRange(shards, order_col).sortWithinPartitions(order_col)
+    ranged.select(text_col).mapInArrow(_shard_framer(), "value string").write.mode("errorifexists").text(out_dir)
+    files = fs.list_files(df.sparkSession, out_dir)
+    # Spark skips the framing of a result that it finds empty and leaves one file without a byte.
+    if len(files) == 1 and fs.file_size(df.sparkSession, files[0]) == 0:
+        fs.write_text(df.sparkSession, files[0], "[]\n", overwrite=True)
+    return files
 
 
 def read_array_file(spark: SparkSession, path: str) -> DataFrame:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import json
+import os
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from entryflow.operators import access, bundles, criteria, paging, requests
-from entryflow.plans.settings import match_predicate, standard_settings
+from entryflow.operators import access, bundles, criteria, page_files, paging, requests
+from entryflow.plans import export, page_file_jobs
+from entryflow.plans.manifest import ManifestData
+from entryflow.plans.settings import ExportSettings, match_predicate, standard_settings
 from entryflow.session import new_work_dir
 from entryflow.sinks import files as sink
+from entryflow.sinks import fs, zip_bundle
 from entryflow.sources.tables import read_table
 
 
@@ -77,3 +83,50 @@ def test_pages_of_no_match_read_back_empty(spark):
     out = new_work_dir(spark, "no-pages")
     sink.write_json_batches(pages, out)
     assert sink.read_json_batches(spark, out).count() == 0
+
+
+@pytest.mark.parametrize("n", [0, 2, 200_000])
+def test_every_json_shard_is_one_array(spark, n):
+    rows = spark.range(n).select(F.format_string("%09d", "id").alias("entry_id"))
+    path = sink.write_dataset(rows, "json", new_work_dir(spark, "shards"), num_files=4)
+    arrays = [json.loads(fs.read_text(spark, file)) for file in fs.list_files(spark, path)]
+    assert [int(row["entry_id"]) for array in arrays for row in array] == list(range(n))
+
+
+def test_zipped_parts_published_twice_keep_both(spark, tmp_path):
+    index = spark.createDataFrame([(f"e{i}", True) for i in range(40)], "entry_id string, published boolean")
+    settings = ExportSettings(user_id="u", upload_id="up", owner="public", output_file_type="json", zip_output=True)
+    upload = export.prepare_upload(spark, str(tmp_path), "up")
+
+    def publish(rows):
+        prepared = [
+            export.PreparedExport(settings, upload, "export_entries_x", None, (set(), set()), new_work_dir(spark, "work"),
+                                  "", [write_shard(rows, k) for k in range(2)], '{"data": {}}', ManifestData())
+        ]
+        return export.finish_exports(spark, prepared)[0]
+
+    def write_shard(rows, k):
+        path = f"{new_work_dir(spark, 'shard')}/{k}.json"
+        fs.write_text(spark, path, json.dumps([row.entry_id for row in rows.collect()]))
+        return path
+
+    bundles_published = [publish(index), publish(index.limit(3))]
+    assert [b.name for b in bundles_published] == ["export_entries_x.zip", "export_entries_x(1).zip"]
+    sizes = [[len(json.loads(zip_bundle.read_member(a, "data.json"))) for a in b.archives] for b in bundles_published]
+    assert sizes == [[40, 40], [3, 3]]
+    assert len([name for name in os.listdir(f"{tmp_path}/up") if not name.endswith(".crc")]) == 4
+
+
+def test_finished_runs_without_entries_merge_to_an_empty_array(spark):
+    columns = ("batch_id long, export_id string, page_no int, written_at timestamp, page_after_value string, "
+               "next_page_after_value string, payload string")
+    at = datetime(2024, 1, 1)
+    pages = spark.createDataFrame([(1, "bare", 1, at, None, None, "[]")], columns)
+    for rows in (pages, pages.limit(0)):
+        assert page_file_jobs.merge_runs(page_files.with_kind(rows)).count() == 0
+
+
+def test_refused_rows_are_kept_in_a_table(spark):
+    kept = sink.set_aside(spark.createDataFrame([(1, "bad_owner")], "request_id long, reason string"), "requests")
+    assert [tuple(r) for r in kept.collect()] == [(1, "bad_owner")]
+    assert "quarantine-requests" in kept.inputFiles()[0]

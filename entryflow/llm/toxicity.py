@@ -108,8 +108,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELL
     """Learn from ``labels`` (doc_id, toxic) and the texts of all ``docs``.
 
     One labelled document in five stays out of the class counts and calibrates
-    the score instead. Without labels of both classes every score is the share
-    of toxic labels.
+    the score instead. If those are not of both classes, nothing tells toxic
+    texts from others, and every score is 0.
     """
     spark = docs.sparkSession
     sample = labelled_sample(labels, "toxic", labelled_rows)
@@ -131,11 +131,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELL
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
-    """Weights of a logistic regression by Newton steps, with a light ridge."""
+    """Weights of a logistic regression by Newton steps, with a light ridge; a share of 0 without both labels."""
+    if len(set(labels.tolist())) < 2:
+        return -np.inf, *[0.0] * features.shape[1]
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     weights = np.array([np.log(share / (1 - share)), *np.zeros(features.shape[1])])
-    if len(set(labels.tolist())) < 2:
-        return tuple(weights)
     x = np.column_stack([np.ones(len(features)), features])
     ridge = np.diag([1e-9, *np.full(features.shape[1], 1e-4)])
     for _ in range(50):
@@ -183,7 +183,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
 
 
 def reject_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents whose toxicity is below ``threshold``, with their own columns."""
+    """The documents whose toxicity is below ``threshold``, with their own columns.
+
+    All of them, if the labels that calibrate the score are not both toxic and ordinary.
+    """
     prepare(docs.sparkSession)
     scored = score_toxicity(docs, fit_toxicity(docs, labels), "__toxicity")
     return scored.where(F.col("__toxicity") < threshold).drop("__toxicity")

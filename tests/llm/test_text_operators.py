@@ -63,6 +63,13 @@ def test_toxicity_separates_held_out_texts(spark, odd, empty):
     assert toxicity.reject_toxic(empty, labels).count() == 0
 
 
+@pytest.mark.parametrize("labelled", [[], [(i, 1) for i in range(40)]])
+def test_no_document_is_toxic_without_labels_of_both_classes(spark, labelled):
+    docs = docs_of(spark, [prose(i, 60) for i in range(40)])
+    labels = spark.createDataFrame(labelled, "doc_id long, toxic int")
+    assert toxicity.reject_toxic(docs, labels).count() == 40
+
+
 def test_quality_learns_without_negative_labels(spark, odd, empty):
     texts = [prose(i, 50).capitalize() + "." if i % 5 else prose(i, 50).upper().replace(" ", "!! ") for i in range(400)]
     docs = docs_of(spark, texts)

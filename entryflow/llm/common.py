@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,14 +69,14 @@ def text_pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[pa.Array
 def letter_grams(column: pa.Array, order: int = 4) -> tuple[np.ndarray, np.ndarray]:
     """All n-grams of the texts as 32-bit numbers, and how many each text has.
 
-    Lower-cased letters count; anything else in ASCII separates words and is
+    Letters count in lower case; anything else in ASCII separates words and is
     one space. Each text starts with as many spaces as an n-gram is long, so that no
     n-gram holds letters of two texts.
     """
     letters = np.arange(256, dtype=np.uint8)
     letters[:128] = 32
     letters[97:123] = np.arange(97, 123)
-    flat, starts = flat_text(column)
+    flat, starts = flat_text(pc.utf8_lower(column))
     lengths = np.diff(starts) + order
     begins = np.cumsum(lengths) - lengths
     padded = np.full(int(lengths.sum()), 32, np.uint8)

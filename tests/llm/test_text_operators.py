@@ -11,7 +11,7 @@ import re
 
 import numpy as np
 import pytest
-
+from pyspark.sql import functions as F
 
 from entryflow.llm import (
     bpe, decontamination, language, licenses, line_dedup, near_duplicates, quality, repeated_passages, toxicity, vector_search,
@@ -59,6 +59,8 @@ def test_toxicity_separates_held_out_texts(spark, odd, empty):
     model = toxicity.fit_toxicity(docs, labels)
     scores = dict(toxicity.score_toxicity(docs, model, "score").where("doc_id >= 160").select("doc_id", "score").collect())
     assert min(s for i, s in scores.items() if i % 4 == 0) > max(s for i, s in scores.items() if i % 4)
+    capitals = docs.where("doc_id >= 160").withColumn("text", F.upper("text"))
+    assert dict(toxicity.score_toxicity(capitals, model, "score").select("doc_id", "score").collect()) == scores
     assert toxicity.score_toxicity(odd, model).where("toxicity between 0 and 1").count() == len(ODD)
     assert toxicity.reject_toxic(empty, labels).count() == 0
 

@@ -168,6 +168,18 @@ def test_reworded_benchmark_items_are_found(spark, odd, empty):
     assert decontamination.find_benchmark_text(odd, benchmark.limit(0)).count() == 0
 
 
+def test_start_of_an_item_counts_unless_its_answer_is_missing(spark):
+    item = prose(100, 30)
+    start = " ".join(item.split()[:24])
+    docs = docs_of(spark, [prose(i, 100) for i in range(20)] + [f"{prose(50, 40)} {start} {prose(51, 40)}"])
+    prepare(spark)
+    rows = [(0, item, None), (1, item, " ".join(item.split()[24:]))]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string, answer string")
+    for items in (benchmark, benchmark.drop("answer").where("item_id = 0")):
+        found = decontamination.find_benchmark_text(docs, items).select("doc_id", "item_id").collect()
+        assert list(map(tuple, found)) == [(20, 0)]
+
+
 def brute_passages(texts, window):
     words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
     first: dict[tuple, int] = {}

@@ -168,6 +168,21 @@ def test_reworded_benchmark_items_are_found(spark, odd, empty):
     assert decontamination.find_benchmark_text(odd, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("growth", [1, 1_000_000])
+def test_reworded_items_are_found_in_a_corpus_of_any_size(spark, growth):
+    items = [prose(100 + i, 30) for i in range(8)]
+    # Every third word is new, so two thirds of each item are left in order.
+    reworded = [" ".join(f"new{j}" if j % 3 == 1 else w for j, w in enumerate(item.split())) for item in items]
+    docs = docs_of(spark, reworded + [prose(i, 100) for i in range(20)])
+    prepare(spark)
+    benchmark = decontamination.Benchmark.read(spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    weights = decontamination.inverse_frequencies(docs, benchmark)
+    # With more documents of the same kind, only words outside the benchmark gain weight.
+    weights[-1] += np.log(growth)
+    passages = decontamination.benchmark_passages(docs, benchmark, weights)
+    assert {r[0] for r in passages.select("doc_id").collect()} >= set(range(8))
+
+
 def test_start_of_an_item_counts_unless_its_answer_is_missing(spark):
     item = prose(100, 30)
     start = " ".join(item.split()[:24])

@@ -1,13 +1,15 @@
 """Find licence statements in documents, with DataFrame functions only.
 
-Every line is compared in normal form with the wording of known licences by
-the Dice coefficient of their word bigrams. Two texts whose numbers of bigrams
-differ too much can't reach the threshold, so most lines are never compared,
-and the others only with the wordings of about their length.
+Runs of words of a text, across line breaks, are compared with the wording of
+known licences by the Dice coefficient of their word bigrams. The best run
+starts and ends with bigrams of the wording, so only those are tried, and only
+in texts that hold one of the words without which no wording is reached.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,44 +46,124 @@ def normal_words(text: str | Column) -> Column:
 
 
 def bigrams(words: Column) -> Column:
-    """Different pairs of neighbouring words; none of a single word."""
-    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.slice(pairs, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))))
+    """Pairs of neighbouring words, by the place of the first; the last word stands alone."""
+    return F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def telling_words(grams: set[str], needed: int) -> set[str]:
+    """Long words of a wording, so many that fewer than ``needed`` of its bigrams do without them."""
+    found: set[str] = set()
+    for word in sorted({w for g in grams for w in g.split()}, key=lambda w: (-len(w), w)):
+        if sum(found.isdisjoint(g.split()) for g in grams) < needed:
+            break
+        found.add(word)
+    return found
+
+
+def statements(own: Column, grams: set[str], needed: int, least: float) -> Column:
+    """Runs of words that reach ``least`` with one wording: (dice, begin, end), the best one from each start.
+
+    ``own`` are the places (at) of the wording's bigrams (gram) in a text. A run's
+    bigrams count once if they are the wording's, and each time if not.
+    """
+    # 2 common / (a + b) >= least needs sizes within this factor of each other, as common <= min(a, b).
+    reach = int(len(grams) * (2 - least) / least + 1e-9)
+    tails = F.filter(
+        F.transform(own, lambda _, i: F.slice(own, i + 1, F.lit(reach))),
+        lambda tail: F.get(tail, F.lit(needed - 1))["at"] - tail[0]["at"] < reach,
+    )
+
+    def longer(best: Column, hit: Column, begin: Column) -> Column:
+        seen, hits = F.array_union(best["seen"], F.array(hit["gram"])), best["hits"] + 1
+        dice = 2 * F.size(seen) / (len(grams) + F.size(seen) + hit["at"] - begin + 1 - hits)
+        better = dice > best["dice"]
+        return F.struct(
+            seen.alias("seen"), hits.alias("hits"), F.when(better, dice).otherwise(best["dice"]).alias("dice"),
+            F.when(better, hit["at"]).otherwise(best["end"]).alias("end"),
+        )
+
+    def best_run(tail: Column) -> Column:
+        begin = tail[0]["at"]
+        start = F.struct(
+            F.array().cast("array<string>").alias("seen"), F.lit(0).alias("hits"), F.lit(0.0).alias("dice"), begin.alias("end")
+        )
+        return F.aggregate(
+            tail, start, lambda best, hit: longer(best, hit, begin),
+            lambda best: F.struct(best["dice"].alias("dice"), begin.alias("begin"), best["end"].alias("end")),
+        )
+
+    return F.filter(F.transform(tails, best_run), lambda run: run["dice"] >= least)
+
+
+def best_apart(runs: Column) -> Column:
+    """The best runs that share no word; ``runs`` are sorted from the best one."""
+    return F.aggregate(runs, F.slice(runs, 1, 0), lambda kept, run: F.when(
+        F.exists(kept, lambda k: (k["begin"] <= run["end"] + 1) & (run["begin"] <= k["end"] + 1)), kept
+    ).otherwise(F.array_append(kept, run)))
+
+
+def line_of(word: Column, line_words: Column) -> Column:
+    """The number of the line that holds a text's word, by the number of words on each line."""
+    return F.aggregate(
+        line_words, F.struct(F.lit(0).alias("words"), F.lit(-1).alias("line")),
+        lambda a, n: F.when(a["words"] > word, a).otherwise(F.struct((a["words"] + n).alias("words"), (a["line"] + 1).alias("line"))),
+        lambda a: a["line"],
+    )
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = LEAST_DICE) -> DataFrame:
     """Licence statements by document: (doc_id, license, dice, line, lines).
 
-    One row per document and licence, with the best Dice coefficient, the number
-    of the first line that reaches ``least`` (from 0) and the number of such
-    lines. A line counts for its best wording, the first one of equals. Null and
-    empty texts have none; rows that share a doc_id are one document.
+    A statement may be part of a line or wrapped over several. One row per
+    document and licence, with the best Dice coefficient, the number of the
+    first line on which a statement starts (from 0) and the number of such
+    lines. Words count for their best wording only, the first one of equals.
+    Null and empty texts have none; rows that share a doc_id are one document.
     """
-    spark = docs.sparkSession
-    wordings = spark.createDataFrame(
+    wordings = docs.sparkSession.createDataFrame(
         [(i, name, text) for i, (name, text) in enumerate(TEMPLATES if templates is None else templates)],
         "place int, license string, wording string",
     )
-    # 2 common / (a + b) >= least needs sizes within this factor of each other, as common <= min(a, b).
-    factor = (2 - least) / least
-    known = wordings.select("place", "license", bigrams(normal_words("wording")).alias("grams")).select(
-        "place", "license", F.size("grams").alias("known"), F.explode("grams").alias("gram")
-    )
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    grams = lines.select("doc_id", "line", bigrams(normal_words("content")).alias("grams")).select(
-        "doc_id", "line", F.size("grams").alias("own"), F.explode("grams").alias("gram")
+    known = []
+    for row in wordings.select("place", "license", bigrams(normal_words("wording")).alias("grams")).collect():
+        if grams := set(row["grams"][:-1]):
+            known.append((row["place"], row["license"], grams, math.ceil(len(grams) * least / (2 - least) - 1e-9)))
+    if not known:
+        return docs.sparkSession.createDataFrame([], "doc_id long, license string, dice double, line int, lines long")
+    telling = {word for _, _, grams, needed in known for word in telling_words(grams, needed)}
+    every = {gram for _, _, grams, _ in known for gram in grams}
+
+    words = docs.select("doc_id", "text", normal_words("text").alias("words"))
+    hits = words.where(F.arrays_overlap("words", F.array(*map(F.lit, sorted(telling))))).select(
+        "doc_id",
+        F.transform(F.split("text", "\n"), lambda line: F.size(normal_words(line))).alias("line_words"),
+        F.filter(
+            F.transform(bigrams(F.col("words")), lambda gram, at: F.struct(at.alias("at"), gram.alias("gram"))),
+            lambda hit: hit["gram"].isin(*every),
+        ).alias("hits"),
     )
-    # The wordings are a fixed short list, so they fit every task.
-    compared = grams.join(F.broadcast(known), "gram").where(F.col("own").between(F.col("known") / factor, F.col("known") * factor))
-    dice = (
-        compared.groupBy("doc_id", "line", "own", "known", "place", "license")
-        .agg(F.size(F.collect_set("gram")).alias("common"))
-        .withColumn("dice", 2 * F.col("common") / (F.col("own") + F.col("known")))
-        .where(F.col("dice") >= least)
+
+    def named(runs: Column, place: int, name: str) -> Column:
+        return F.transform(runs, lambda run: F.struct(
+            run["dice"].alias("dice"), F.lit(-place).alias("order"), run["begin"].alias("begin"), run["end"].alias("end"),
+            F.lit(name).alias("license"),
+        ))
+
+    def of_wording(grams: set[str], place: int) -> Column:
+        return F.filter("hits", lambda hit: hit["gram"].isin(*grams)).alias(f"own{place}")
+
+    # As columns, the bigrams of each wording are looked up once and not again for each run.
+    owned = hits.select("doc_id", "line_words", *(of_wording(grams, place) for place, _, grams, _ in known))
+    runs = F.concat(*(
+        named(statements(F.col(f"own{place}"), grams, needed, least), place, name) for place, name, grams, needed in known
+    ))
+    found = (
+        owned.select("doc_id", "line_words", F.sort_array(runs, asc=False).alias("runs"))
+        .select("doc_id", "line_words", F.explode(best_apart(F.col("runs"))).alias("run"))
+        .select("doc_id", "run.license", "run.dice", line_of(F.col("run.begin"), F.col("line_words")).alias("line"))
     )
-    best = dice.groupBy("doc_id", "line").agg(F.max(F.struct("dice", -F.col("place"), "license")).alias("best"))
-    return best.groupBy("doc_id", F.col("best.license").alias("license")).agg(
-        F.max("best.dice").alias("dice"), F.min("line").alias("line"), F.count("*").alias("lines")
+    return found.groupBy("doc_id", "license").agg(
+        F.max("dice").alias("dice"), F.min("line").alias("line"), F.size(F.collect_set("line")).cast("long").alias("lines")
     )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -251,3 +252,13 @@ def test_license_lines(spark, odd, empty):
     found = licenses.find_licenses(docs_of(spark, texts)).select("doc_id", "license", "line").collect()
     assert sorted(map(tuple, found)) == [(0, "MIT", 1), (1, "CC-BY-NC-4.0", 0), (1, "Proprietary", 1)]
     assert licenses.find_licenses(odd).count() == 0 and licenses.find_licenses(empty).count() == 0
+
+
+def test_licenses_wrapped_over_lines_or_inside_them(spark):
+    wrapped = textwrap.fill(dict(licenses.TEMPLATES[1:2])["MIT"], 60)
+    texts = [f"{prose(1, 30)}\n{wrapped}\n{prose(2, 30)}", "x\nCopyright 2020 Foo. All rights reserved. " + prose(3, 9),
+             "Released under the MIT License. All rights reserved.", "all rights\n\nreserved", "all rights are reserved"]
+    found = licenses.find_licenses(docs_of(spark, texts)).collect()
+    assert sorted(map(tuple, found)) == [
+        (0, "MIT", 1.0, 1, 1), (1, "Proprietary", 1.0, 1, 1), (2, "MIT", 1.0, 0, 1), (2, "Proprietary", 1.0, 0, 1),
+        (3, "Proprietary", 1.0, 0, 1)]

@@ -81,22 +81,28 @@ def iso_utc(ts: datetime) -> str:
     return ts.astimezone(timezone.utc).isoformat()
 
 
-def taken_names(upload_files: DataFrame | None, upload_id: str) -> tuple[set[str], set[str]]:
-    """Names the upload listing already holds: (zip names, directory names).
+# Zip names and directory names that an upload's listing holds.
+TakenNames = tuple[set[str], set[str]]
 
-    Only the upload's export bundles reach the driver, never its data files.
+
+def taken_by_upload(upload_files: DataFrame, upload_ids: list[str], prefix: str = BUNDLE_PREFIX) -> dict[str, TakenNames]:
+    """The names starting with ``prefix`` that each of the uploads lists.
+
+    Only export bundles reach the driver, one row each, never data files.
     """
-    if upload_files is None:
-        return set(), set()
-    rows = (
-        upload_files.where((F.col("upload_id") == F.lit(upload_id)) & F.col("path").startswith(BUNDLE_PREFIX))
-        .select("path")
-        .distinct()
-        .collect()
-    )
-    zips = {r["path"] for r in rows if "/" not in r["path"]}
-    dirs = {r["path"].split("/", 1)[0] for r in rows}
-    return zips, dirs
+    top = F.split("path", "/")[0].alias("name")
+    listed = upload_files.where(F.col("upload_id").isin(upload_ids) & F.col("path").startswith(prefix))
+    taken: dict[str, TakenNames] = {upload: (set(), set()) for upload in upload_ids}
+    for row in listed.select("upload_id", top, F.contains("path", F.lit("/")).alias("inside")).distinct().collect():
+        if not row["inside"]:
+            taken[row["upload_id"]][0].add(row["name"])
+        taken[row["upload_id"]][1].add(row["name"])
+    return taken
+
+
+def taken_names(upload_files: DataFrame | None, upload_id: str) -> TakenNames:
+    """The export bundles that one upload lists already."""
+    return taken_by_upload(upload_files, [upload_id])[upload_id] if upload_files is not None else (set(), set())
 
 
 def candidate_names(base: str, zipped: bool):
@@ -268,6 +274,7 @@ def prepare_export(
     current: bool = False,
     known_total: int | None = None,
     capped_input: bool = False,
+    taken: TakenNames | None = None,
 ) -> PreparedExport | Bundle:
     """Select, count and write an export's data and manifest, unpublished.
 
@@ -280,7 +287,8 @@ def prepare_export(
     start_iso = iso_utc(start_time) if start_time else utc_now_iso()
     if bundle_name and fs.exists(spark, os.path.join(upload_dir, bundle_name)):
         return _already_published(spark, upload_dir, bundle_name, settings.output_file_type)
-    taken = taken_names(upload_files, settings.upload_id) if settings.upload_id else (set(), set())
+    if taken is None:
+        taken = taken_names(upload_files, settings.upload_id) if settings.upload_id else (set(), set())
     known = ManifestData(user_input=settings.user_input(), search_start_time=start_iso)
     try:
         if settings.output_file_type not in OUTPUT_FILE_TYPES:
@@ -368,15 +376,17 @@ def publish_export(
     current: bool = False,
     known_total: int | None = None,
     capped_input: bool = False,
+    taken: TakenNames | None = None,
 ) -> Bundle:
     """Run one export and publish it into ``upload_dir`` (see module doc).
 
     ``bundle_name`` fixes the published name (claimed in advance); otherwise
     the first free name is taken. ``current`` marks ``index`` as a snapshot.
+    ``taken`` holds the names that the upload lists, if they are known already.
     """
     prepared = prepare_export(
         spark, index, settings, upload_dir, upload_files, start_time, num_files, bundle_name, current,
-        known_total, capped_input,
+        known_total, capped_input, taken,
     )
     if isinstance(prepared, Bundle):
         return prepared

@@ -128,6 +128,11 @@ def validate_export_requests(requests: DataFrame, leaf_paths: set[str]) -> DataF
     )
 
 
+def may_write(user: Column) -> Column:
+    """Whether a user may write to an upload: its main author and its coauthors may."""
+    return F.coalesce((user == F.col("main_author")) | F.array_contains("coauthors", user), F.lit(False))
+
+
 def check_upload_access(requests: DataFrame, validated: DataFrame, uploads: DataFrame) -> DataFrame:
     """Whether each request's destination upload exists and its user may write to it.
 
@@ -143,16 +148,12 @@ def check_upload_access(requests: DataFrame, validated: DataFrame, uploads: Data
     ).dropDuplicates(["__uid"])
     joined = req.join(ups, req["upload_id"] == ups["__uid"], "left")
     found = F.col("__uid").isNotNull()
-    writer = F.coalesce(
-        (F.col("user_id") == F.col("main_author")) | F.array_contains(F.col("coauthors"), F.col("user_id")),
-        F.lit(False),
-    )
-    may_write = found & writer
+    allowed = found & may_write(F.col("user_id"))
     return joined.select(
         "request_id",
         found.alias("upload_found"),
-        may_write.alias("may_write"),
-        F.when(~found, "unknown_upload").when(~may_write, "not_writer").alias("reason"),
+        allowed.alias("may_write"),
+        F.when(~found, "unknown_upload").when(~allowed, "not_writer").alias("reason"),
     )
 
 

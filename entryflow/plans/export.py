@@ -34,6 +34,7 @@ from entryflow.functions.paths import quote_name
 from entryflow.operators import paging
 from entryflow.operators.bundles import BUNDLE_PREFIX, ERROR_BUNDLE_BASE
 from entryflow.operators.projection import flatten_entries
+from entryflow.operators.requests import may_write
 from entryflow.plans.manifest import ManifestData, manifest, utc_now_iso
 from entryflow.plans.settings import (
     OUTPUT_FILE_TYPES,
@@ -454,6 +455,21 @@ def read_bundle_rows(spark: SparkSession, bundle: Bundle) -> DataFrame:
     )
 
 
+class UploadRefused(PermissionError):
+    """The destination upload is unknown, or the user may not write to it."""
+
+
+def open_upload(spark: SparkSession, uploads: DataFrame, uploads_root: str, upload_id: str, user_id: str) -> str:
+    """The folder of an upload that the user may write to; refused before anything is created or written."""
+    listed = uploads.where(F.col("upload_id") == F.lit(upload_id)).select(may_write(F.lit(user_id)).alias("allowed"))
+    row = listed.agg(F.count(F.lit(1)).alias("n"), F.max("allowed").alias("allowed")).first()
+    if not row["n"]:
+        raise UploadRefused(f"there is no upload {upload_id!r}")
+    if not row["allowed"]:
+        raise UploadRefused(f"user {user_id!r} may not write to upload {upload_id!r}")
+    return prepare_upload(spark, uploads_root, upload_id)
+
+
 def prepare_upload(spark: SparkSession, uploads_root: str, upload_id: str) -> str:
     """The folder standing for an upload's raw files; created on first use."""
     path = os.path.join(uploads_root, upload_id)

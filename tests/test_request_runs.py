@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+import pytest
+
 from entryflow.plans import export as ex
 from entryflow.plans.request_runs import run_requests
 from entryflow.schema import TABLE_DDL, compact_ddl
@@ -37,3 +39,13 @@ def test_each_failure_leaves_its_own_error_bundle(spark, monkeypatch):
     names = {r["bundle_name"] for r in found}
     assert names == {f"export_entries_error({k}).zip" for k in (1, 2, 3)}
     assert names <= set(os.listdir(os.path.join(root.removeprefix("file:"), "up")))
+
+
+def test_export_into_a_foreign_or_unknown_upload_is_refused_first(spark):
+    uploads = table(spark, "uploads", [{"upload_id": "up", "main_author": "ann", "coauthors": ["bo"], "reviewers": ["cy"]}] * 2)
+    root = new_work_dir(spark, "uploads")
+    for upload, user in (("up", "cy"), ("up", None), ("other", "ann")):
+        with pytest.raises(ex.UploadRefused):
+            ex.open_upload(spark, uploads, root, upload, user)
+    assert not os.path.exists(root.removeprefix("file:"))
+    assert ex.open_upload(spark, uploads, root, "up", "bo") == os.path.join(root, "up") and os.path.isdir(os.path.join(root.removeprefix("file:"), "up"))

@@ -349,7 +349,7 @@ def finish_exports(spark: SparkSession, prepared: list[PreparedExport]) -> list[
             packing.extend((f, a, p.manifest_text, f"data.{ext}") for f, a in zip(p.shard_files, archives))
             bundles[i] = Bundle(name, os.path.join(p.upload_dir, name), True, ext, json.loads(p.manifest_text), archives=archives)
         if packing:
-            zip_bundle.write_archives(spark, packing).collect()
+            zip_bundle.write_archives(spark, packing)
     for i, p in enumerate(prepared):
         if p.settings.zip_output:
             fs.delete_own(spark, p.work)
@@ -409,6 +409,14 @@ def _already_published(spark: SparkSession, upload_dir: str, name: str, fmt: str
     return Bundle(name, path, False, fmt, json.loads(text), data_path=os.path.join(path, f"data.{fmt}"))
 
 
+def publish_manifest(spark: SparkSession, text: str, upload_dir: str, name: str) -> None:
+    """Publish a directory that holds only a manifest; it appears at once."""
+    staging = os.path.join(upload_dir, f".staging-{uuid.uuid4().hex}")
+    fs.mkdirs(spark, staging)
+    fs.write_text(spark, os.path.join(staging, "metadata.json"), text)
+    fs.rename(spark, staging, os.path.join(upload_dir, name))
+
+
 def publish_error_bundle(
     spark: SparkSession,
     upload_dir: str,
@@ -422,12 +430,10 @@ def publish_error_bundle(
     if settings.zip_output:
         with held_name(spark, upload_dir, ERROR_BUNDLE_BASE, True, taken, bundle_name) as name:
             archive = os.path.join(upload_dir, name)
-            zip_bundle.write_archives(spark, [(None, archive, text, "data")]).collect()
+            zip_bundle.write_archives(spark, [(None, archive, text, "data")])
         return Bundle(name, archive, True, settings.output_file_type, json.loads(text), archives=[archive])
-    staging = os.path.join(upload_dir, f".staging-{uuid.uuid4().hex}")
-    fs.mkdirs(spark, staging)
-    fs.write_text(spark, os.path.join(staging, "metadata.json"), text)
-    name = _publish_dir(spark, staging, upload_dir, ERROR_BUNDLE_BASE, taken, bundle_name)
+    with held_name(spark, upload_dir, ERROR_BUNDLE_BASE, False, taken, bundle_name) as name:
+        publish_manifest(spark, text, upload_dir, name)
     return Bundle(name, os.path.join(upload_dir, name), False, settings.output_file_type, json.loads(text))
 
 
@@ -461,7 +467,7 @@ class UploadRefused(PermissionError):
 
 def open_upload(spark: SparkSession, uploads: DataFrame, uploads_root: str, upload_id: str, user_id: str) -> str:
     """The folder of an upload that the user may write to; refused before anything is created or written."""
-    listed = uploads.where(F.col("upload_id") == F.lit(upload_id)).select(may_write(F.lit(user_id)).alias("allowed"))
+    listed = uploads.where(F.col("upload_id") == F.lit(upload_id)).select(may_write(F.lit(user_id).cast("string")).alias("allowed"))
     row = listed.agg(F.count(F.lit(1)).alias("n"), F.max("allowed").alias("allowed")).first()
     if not row["n"]:
         raise UploadRefused(f"there is no upload {upload_id!r}")

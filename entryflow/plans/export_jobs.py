@@ -26,7 +26,11 @@ from entryflow.sources.batches import scan_parquet_batches
 from entryflow.sources.tables import read_table
 
 
-def _upload_dir(spark: SparkSession, tables_dir: str, settings: ExportSettings) -> str:
+def _upload_dir(spark: SparkSession, upload_id: str) -> str:
+    return ex.prepare_upload(spark, new_work_dir(spark, "uploads"), upload_id)
+
+
+def _destination(spark: SparkSession, tables_dir: str, settings: ExportSettings) -> str:
     """The destination upload, if it is listed and the user may write to it."""
     uploads = read_table(spark, tables_dir, "uploads")
     return ex.open_upload(spark, uploads, new_work_dir(spark, "uploads"), settings.upload_id, settings.user_id)
@@ -37,7 +41,7 @@ def publish_standard(
 ) -> ex.Bundle:
     """Publish the standard request (with ``overrides``) into its upload."""
     settings = standard_request(spark, tables_dir, **overrides)
-    target = upload_dir or _upload_dir(spark, tables_dir, settings)
+    target = upload_dir or _destination(spark, tables_dir, settings)
     return ex.publish_export(
         spark,
         current_table(spark, tables_dir),
@@ -144,7 +148,7 @@ def write_zip_bundle_job(spark: SparkSession, tables_dir: str, num_files: int =
 def verify_export_bundle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the standard export in all three formats, then check each bundle."""
     settings = standard_request(spark, tables_dir)
-    upload_dir = _upload_dir(spark, tables_dir, settings)
+    upload_dir = _destination(spark, tables_dir, settings)
     out = []
     for fmt in ("parquet", "csv", "json"):
         bundle = publish_standard(spark, tables_dir, upload_dir=upload_dir, output_file_type=fmt, zip_output=True)

@@ -57,8 +57,9 @@ def create_new(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     try:
         return bool(fs.createNewFile(p))
-    except Py4JJavaError:  # another caller may have been faster
-        if fs.exists(p):
+    except Py4JJavaError as error:
+        # Another caller was faster, and may have removed its file by now.
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName() or fs.exists(p):
             return False
         raise
 

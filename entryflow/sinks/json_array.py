@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from entryflow.functions.paths import quote_name
 from entryflow.session import ship_package
 from entryflow.sinks import fs
+from entryflow.sinks.clients import Files
 
 
 def _framed(df: DataFrame, order_col: str, text_col: str, group_col: str) -> DataFrame:
@@ -98,23 +99,21 @@ def write_arrays_by_group(
         name_group_files(df.sparkSession, out_dir, file_name)
 
 
-def _renamer(file_name: str):
+def _renamer(file_name: str, files: Files):
     def rename(batches):
-        import pandas as pd
-
         for pdf in batches:
             for folder in pdf["folder"]:
-                local = fs.local_path(folder)
-                parts = [n for n in os.listdir(local) if not n.startswith((".", "_"))]
+                names = files.names(folder)
+                parts = [n for n in names if not n.startswith((".", "_"))]
                 if parts == [file_name]:
                     continue
                 if len(parts) != 1:
                     raise RuntimeError(f"expected one file in {folder}, found {len(parts)}")
-                os.rename(os.path.join(local, parts[0]), os.path.join(local, file_name))
-                for side in os.listdir(local):
+                files.move(f"{folder}/{parts[0]}", f"{folder}/{file_name}")
+                for side in names:
                     if side.startswith(".") and side.endswith(".crc"):
-                        os.remove(os.path.join(local, side))
-            yield pd.DataFrame({"folder": pdf["folder"]})
+                        files.delete(f"{folder}/{side}")
+            yield pdf[["folder"]]
 
     return rename
 
@@ -132,7 +131,7 @@ def name_group_files(spark: SparkSession, out_dir: str, file_name: str) -> None:
     ship_package(spark)
     listing = spark.createDataFrame([(f,) for f in folders], "folder string")
     listing = listing.repartition(max(1, min(len(folders), spark.sparkContext.defaultParallelism * 2)))
-    listing.mapInPandas(_renamer(file_name), "folder string").collect()
+    listing.mapInPandas(_renamer(file_name, Files()), "folder string").collect()
 
 
 def _shard_framer():

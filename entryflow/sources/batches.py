@@ -2,45 +2,47 @@
 
 Spark's ``mergeSchema`` adds missing columns but fails on conflicting types
 (integer in one file, string in another). Here the file footers are read in
-parallel by the executors (a few kilobytes per file, never the data), files
-are grouped by schema, each group is read with Spark's Parquet reader, and
-the groups are combined with ``union_batches`` under one widened schema.
-The plan therefore grows with the number of distinct schemas, not files.
+parallel by the executors (a few kilobytes per file, never the data) into a
+table of files and schemas. Files of one schema are read together with Spark's
+Parquet reader, and these tables are combined with ``union_batches`` under one
+widened schema. The plan therefore grows with the number of different schemas,
+not files, and files that all have one schema are read without looking any up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from entryflow.operators.union import union_batches
-from entryflow.session import ship_package
+from entryflow.session import ensure_checkpoint_dir, ship_package
+from entryflow.sinks.clients import Files
 
 _FOOTER = T.StructType([T.StructField("path", T.StringType()), T.StructField("schema", T.StringType())])
 
 
-def _read_footers(batches):
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    for pdf in batches:
-        schemas = []
-        for path in pdf["path"]:
-            filesystem, inner = pafs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else "file://" + path)
-            schemas.append(str(pq.read_schema(inner, filesystem=filesystem)))
-        yield pd.DataFrame({"path": pdf["path"], "schema": schemas})
+def file_schemas(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The Parquet schema of each file, as text (path, schema); footers are read by the executors, once."""
+    ensure_checkpoint_dir(spark)
+    ship_package(spark)
+    files = Files()
 
+    def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            schemas = []
+            for path in pdf["path"]:
+                with files.read(path) as file:
+                    schemas.append(str(pq.read_schema(file)))
+            yield pd.DataFrame({"path": pdf["path"], "schema": schemas})
 
-def file_schemas(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
-    """Files grouped by their Parquet schema (footers read by the executors)."""
-    ship_package(spark)
     listing = spark.createDataFrame([(p,) for p in paths], "path string")
-    footers = listing.repartition(max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4)))
-    groups: dict[str, list[str]] = {}
-    for row in footers.mapInPandas(_read_footers, _FOOTER).collect():
-        groups.setdefault(row["schema"], []).append(row["path"])
-    return groups
+    spread = listing.repartition(max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4)))
+    return spread.mapInPandas(read_footers, _FOOTER).checkpoint()
 
 
 def scan_parquet_batches(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -51,6 +53,10 @@ def scan_parquet_batches(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     if not paths:
         raise ValueError("no page files to read")
-    groups = file_schemas(spark, paths)
-    frames = [spark.read.parquet(*sorted(group)) for group in groups.values()]
-    return union_batches(frames)
+    footers = file_schemas(spark, paths)
+    different = [row["schema"] for row in footers.select("schema").distinct().orderBy("schema").collect()]
+    if len(different) == 1:
+        return union_batches([spark.read.parquet(*paths)])
+    # Spark's reader takes the files of a table by name, so each group's names come back, one group at a time.
+    groups = (footers.where(F.col("schema") == schema).select("path").orderBy("path") for schema in different)
+    return union_batches([spark.read.parquet(*[row["path"] for row in group.toLocalIterator()]) for group in groups])

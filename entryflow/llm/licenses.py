@@ -4,6 +4,9 @@ Runs of words of a text, across line breaks, are compared with the wording of
 known licences by the Dice coefficient of their word bigrams. The best run
 starts and ends with bigrams of the wording, so only those are tried, and only
 in texts that hold one of the words without which no wording is reached.
+
+Licences of one family differ in a word or number only, so these must agree:
+a statement of another version or variant is never taken for the nearest wording.
 """
 
 from __future__ import annotations
@@ -21,12 +24,16 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("MPL-1.1", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -34,10 +41,18 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
     ("Proprietary", "All rights reserved."),
 ]
 LEAST_DICE = 0.8
+#: Words that tell licences of one family apart, beside numbers.
+VARIANTS = ("nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike", "affero", "lesser", "library")
 
 
 def normal_words(text: str | Column) -> Column:
@@ -50,6 +65,19 @@ def bigrams(words: Column) -> Column:
     return F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
 
 
+def marks(words: Column) -> Column:
+    """The numbers and variants that a run of words names."""
+    return F.array_sort(F.array_distinct(F.filter(words, lambda w: w.isin(*VARIANTS) | w.rlike("^[0-9]{1,2}$"))))
+
+
+def same_licence(run: Column, words: Column, wording: list[str]) -> Column:
+    """Whether a run names the numbers and variants of a wording, and its version doesn't go on after it."""
+    after = F.get(words, run["end"] + 2)
+    goes_on = F.coalesce(F.get(words, run["end"] + 1).rlike("^[0-9]$") & after.rlike("^[1-9]$"), F.lit(False))
+    named = marks(F.slice(words, run["begin"] + 1, run["end"] - run["begin"] + 2))
+    return (named == F.array(*map(F.lit, wording)).cast("array<string>")) & ~goes_on
+
+
 def telling_words(grams: set[str], needed: int) -> set[str]:
     """Long words of a wording, so many that fewer than ``needed`` of its bigrams do without them."""
     found: set[str] = set()
@@ -125,17 +153,19 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
         "place int, license string, wording string",
     )
     known = []
-    for row in wordings.select("place", "license", bigrams(normal_words("wording")).alias("grams")).collect():
+    own_words = normal_words("wording")
+    for row in wordings.select("place", "license", bigrams(own_words).alias("grams"), marks(own_words).alias("marks")).collect():
         if grams := set(row["grams"][:-1]):
-            known.append((row["place"], row["license"], grams, math.ceil(len(grams) * least / (2 - least) - 1e-9)))
+            needed = math.ceil(len(grams) * least / (2 - least) - 1e-9)
+            known.append((row["place"], row["license"], grams, needed, row["marks"]))
     if not known:
         return docs.sparkSession.createDataFrame([], "doc_id long, license string, dice double, line int, lines long")
-    telling = {word for _, _, grams, needed in known for word in telling_words(grams, needed)}
-    every = {gram for _, _, grams, _ in known for gram in grams}
+    telling = {word for _, _, grams, needed, _ in known for word in telling_words(grams, needed)}
+    every = {gram for _, _, grams, *_ in known for gram in grams}
 
     words = docs.select("doc_id", "text", normal_words("text").alias("words"))
     hits = words.where(F.arrays_overlap("words", F.array(*map(F.lit, sorted(telling))))).select(
-        "doc_id",
+        "doc_id", "words",
         F.transform(F.split("text", "\n"), lambda line: F.size(normal_words(line))).alias("line_words"),
         F.filter(
             F.transform(bigrams(F.col("words")), lambda gram, at: F.struct(at.alias("at"), gram.alias("gram"))),
@@ -153,10 +183,13 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
         return F.filter("hits", lambda hit: hit["gram"].isin(*grams)).alias(f"own{place}")
 
     # As columns, the bigrams of each wording are looked up once and not again for each run.
-    owned = hits.select("doc_id", "line_words", *(of_wording(grams, place) for place, _, grams, _ in known))
-    runs = F.concat(*(
-        named(statements(F.col(f"own{place}"), grams, needed, least), place, name) for place, name, grams, needed in known
-    ))
+    owned = hits.select("doc_id", "words", "line_words", *(of_wording(grams, place) for place, _, grams, *_ in known))
+
+    def runs_of(place: int, name: str, grams: set[str], needed: int, own_marks: list[str]) -> Column:
+        reached = statements(F.col(f"own{place}"), grams, needed, least)
+        return named(F.filter(reached, lambda run: same_licence(run, F.col("words"), own_marks)), place, name)
+
+    runs = F.concat(*(runs_of(*wording) for wording in known))
     found = (
         owned.select("doc_id", "line_words", F.sort_array(runs, asc=False).alias("runs"))
         .select("doc_id", "line_words", F.explode(best_apart(F.col("runs"))).alias("run"))

@@ -112,6 +112,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELL
     texts from others, and every score is 0.
     """
     spark = docs.sparkSession
+    docs = docs.select("doc_id", "text")  # other columns may be named like those added here
     sample = labelled_sample(labels, "toxic", labelled_rows)
     calibrates = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(5)) == 0
     ratios = log_ratios(ngram_counts(docs, sample.where(~calibrates)))

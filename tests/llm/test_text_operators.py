@@ -64,6 +64,7 @@ def test_toxicity_separates_held_out_texts(spark, odd, empty):
     assert dict(toxicity.score_toxicity(capitals, model, "score").select("doc_id", "score").collect()) == scores
     assert toxicity.score_toxicity(odd, model).where("toxicity between 0 and 1").count() == len(ODD)
     assert toxicity.reject_toxic(empty, labels).count() == 0
+    assert toxicity.reject_toxic(odd, labels).columns == odd.columns  # one of them is named label
 
 
 @pytest.mark.parametrize("labelled", [[], [(i, 1) for i in range(40)]])
@@ -262,3 +263,17 @@ def test_licenses_wrapped_over_lines_or_inside_them(spark):
     assert sorted(map(tuple, found)) == [
         (0, "MIT", 1.0, 1, 1), (1, "Proprietary", 1.0, 1, 1), (2, "MIT", 1.0, 0, 1), (2, "Proprietary", 1.0, 0, 1),
         (3, "Proprietary", 1.0, 0, 1)]
+
+
+def test_versions_and_variants_are_told_apart(spark):
+    statements = {
+        "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.", "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+        "Apache-1.1": ["Licensed under the Apache License, Version 1.1."],
+        "MPL-1.1": ["subject to the terms of the Mozilla Public License, v. 1.1"],
+        "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1."],
+        "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.0, June 1991."],
+        None: ["Licensed under the Apache License, Version 3.0.", "Licensed under CC BY-NC 9.0.", "This work is licensed under the GNU General Public License, version 2.4."],
+    }
+    texts = [(name, text) for name, own in statements.items() for text in own]
+    found = licenses.find_licenses(docs_of(spark, [f"{prose(1, 9)}\n{text} {prose(2, 9)}" for _, text in texts])).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, (name, _) in enumerate(texts) if name]

@@ -6,7 +6,8 @@ country code and names of people. Labelers vote on every span by its own
 form, by word lists and by the text around it. Nobody has labelled the spans,
 so expectation-maximisation estimates from the votes alone how reliable each
 labeler is and how likely each span is personal. These likelihoods train a
-classifier on the shape and the surroundings of the spans, which has the last word on proposals.
+classifier on the shape and the surroundings of the spans, which has the last
+word on proposals.
 
 All steps on texts and spans are DataFrame functions. The driver only sees how
 often each combination of votes occurs and one weight per feature slot.
@@ -225,9 +226,10 @@ def train_classifier(spans: DataFrame, likelihoods: list[float]) -> Column:
 def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The personal data of every text: (doc_id, spans), one row per row of ``docs``.
 
-    ``spans`` is a list of (place, start, end, kind, ruled, span), in order: ``place`` is that of the
-    kind in ``KINDS``, positions count code points and the end is exclusive. ``ruled`` spans matched a rule; the
-    others are proposals that the classifier accepts. Null and empty texts have none.
+    ``spans`` is a list of (place, start, end, kind, ruled, span), in order:
+    ``place`` is that of the kind in ``KINDS``, positions count code points and
+    the end is exclusive. ``ruled`` spans matched a rule; the others are
+    proposals that the classifier accepts. Null and empty texts have none.
     """
     spans = find_spans(docs.select("doc_id", "text"))
     # A match that fails its check leaves a row without a span, so that its text stays in the result.
@@ -243,8 +245,9 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, a digest and a list of the personal data in all of ``documents``.
 
-    doc_id; n_email, n_ip, n_card and n_phone, the matches of the rules; base_sha256, a
-    digest of these as ``kind:start:end``, joined by commas; spans, the same of all spans, accepted proposals included.
+    doc_id; n_email, n_ip, n_card and n_phone, the matches of the rules;
+    base_sha256, a digest of these as ``kind:start:end``, joined by commas;
+    spans, the same list as text, accepted proposals included.
     """
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
 

@@ -39,8 +39,8 @@ def refresh_snapshot(spark: SparkSession, table: str, arriving: DataFrame) -> Re
     """Update the snapshot in ``table`` with index rows, in any order and also repeated.
 
     A row replaces the stored state of its entry only if it was indexed later.
-    The first refresh of a table writes the whole snapshot. Rows that change nothing write nothing. Only keys
-    and times of the stored entries are read.
+    The first refresh of a table writes the whole snapshot; rows that change
+    nothing write nothing. Only keys and times of the stored entries are read.
     """
     base, epochs = live_folders(spark, table)
     stored = read_refreshed(spark, table, arriving.schema).select(ENTRY_KEY, F.col(VERSION_COLUMN).alias("__stored"))

@@ -106,6 +106,30 @@ def labelled_sample(labels: DataFrame, column: str, rows: int) -> DataFrame:
     )
 
 
+#: Bits of a filter that every task gets (16 MB), for any corpus.
+FILTER_BITS = 27
+
+
+def bit_filter(values: DataFrame) -> np.ndarray:
+    """A bit for each range of 64-bit hashes that holds one of ``values``, a frame of one column.
+
+    Its size is fixed: with more values, more others pass, but none of them is lost.
+    """
+    value = F.col(values.columns[0])
+    place = F.shiftrightunsigned(value, 64 - FILTER_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    rows = values.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    return table
+
+
+def passes(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which 64-bit hashes may be among those that a ``bit_filter`` was built from."""
+    place = values.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (table[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
 def bounded_groups(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """Gather the rows of each key into ``members``, never more than about 2 x ``limit`` at once.
 

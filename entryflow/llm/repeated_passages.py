@@ -7,9 +7,9 @@ bucket of that minimiser. Equal windows have equal minimisers, so each bucket
 finds its repeats on its own, on the words themselves.
 
 A first, light pass counts minimisers. Those of a single document need not
-travel, and the few that hold a large share of the corpus are not gathered in a
-bucket: their windows are reduced to digests and the first document of each is
-found by a grouping that combines before it shuffles.
+travel, and those with more strings than a bucket may hold are not gathered:
+their windows are reduced to digests and the first document of each is found by
+a grouping that combines before it shuffles.
 """
 
 from __future__ import annotations
@@ -19,19 +19,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entryflow.llm.common import prepare, stored
+from entryflow.llm.common import bit_filter, passes, prepare, stored
 from entryflow.sources.tables import read_table
 
 WINDOW_WORDS = 50
 #: Words of the short runs among which the minimiser is chosen.
 SEED_WORDS = 3
-#: Minimisers with more than this share of all packed strings count as hot: at most 1 / share of them exist.
-HOT_SHARE = 1 / 5_000
-#: Bits of the filter of shared minimisers that every task gets (16 MB), for any corpus.
-FILTER_BITS = 27
+#: Packed strings that a bucket gathers at most; minimisers with more are compared by digests.
+BUCKET_STRINGS = 1_000
+#: Windows of a packed string at most, so that a text of one repeated word makes no endless string.
+STRING_WINDOWS = 1_000
 
 
 def window_minimisers(words: list[bytes], window: int) -> np.ndarray:
@@ -56,7 +56,8 @@ def _runs(text: str, window: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     if len(words) < window:
         return words, np.zeros(0, np.int64), np.zeros(0, np.int64)
     smallest = window_minimisers(words, window)
-    begins = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
+    places, new = np.arange(len(smallest)), np.append(True, smallest[1:] != smallest[:-1])
+    begins = np.flatnonzero((places - np.maximum.accumulate(np.where(new, places, 0))) % STRING_WINDOWS == 0)
     return words, begins, smallest[begins]
 
 
@@ -78,24 +79,6 @@ def count_minimisers(docs: DataFrame, window: int) -> DataFrame:
     )
 
 
-def shared_filter(counts: DataFrame) -> np.ndarray:
-    """A bit for each hash range in which some minimiser occurs in two documents."""
-    place = F.shiftrightunsigned("minimiser", 64 - FILTER_BITS)
-    rows = (
-        counts.where("first < last").groupBy(F.shiftright(place, 6).alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(minimiser, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-        .toPandas()
-    )
-    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
-    return table
-
-
-def _passes(table: np.ndarray, minimisers: np.ndarray) -> np.ndarray:
-    place = minimisers.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-    return (table[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
 def bucket_repeats(rows: DataFrame, window: int) -> DataFrame:
     """Spans of repeated windows from packed strings (minimiser, doc_id, begin, packed).
 
@@ -143,7 +126,7 @@ def bucket_repeats(rows: DataFrame, window: int) -> DataFrame:
     return rows.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(read, "doc_id long, begin int, end int")
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, hot_share: float = HOT_SHARE) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, bucket_strings: int = BUCKET_STRINGS) -> DataFrame:
     """Runs of words that repeat an earlier document: (doc_id, begin, end), with ``end`` outside.
 
     Spans of a document may overlap. Order among documents is by doc_id; rows
@@ -151,10 +134,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, hot_share: float
     """
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     counts = stored(count_minimisers(docs, window), "minimisers")
-    total = counts.agg(F.sum("runs")).first()[0] or 0
-    frequent = counts.where((F.col("runs") > total * hot_share) & (F.col("first") < F.col("last")))
-    hot = np.sort(np.array([row[0] for row in frequent.select("minimiser").collect()], np.int64))
-    shared = docs.sparkSession.sparkContext.broadcast(shared_filter(counts))
+    several = counts.where("first < last")
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(bit_filter(several.select("minimiser")))
+    hot_filter = bit_filter(several.where(F.col("runs") > bucket_strings).select("minimiser"))
+    hot = context.broadcast(hot_filter)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +146,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, hot_share: float
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 words, begins, smallest = _runs(text, window)
                 ends = np.append(begins[1:], len(words) - window + 1) + window - 1
-                for i in np.flatnonzero(_passes(shared.value, smallest) & ~np.isin(smallest, hot)).tolist():
+                for i in np.flatnonzero(passes(shared.value, smallest) & ~passes(hot.value, smallest)).tolist():
                     rows.append((int(smallest[i]), doc, int(begins[i]), b" ".join(words[begins[i] : ends[i]])))
             yield table(rows, ["minimiser", "doc_id", "begin", "packed"], [pa.int64(), pa.int64(), pa.int32(), pa.binary()])
 
@@ -172,7 +156,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, hot_share: float
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 words, begins, smallest = _runs(text, window)
                 ends = np.append(begins[1:], len(words) - window + 1) + window - 1
-                for i in np.flatnonzero(np.isin(smallest, hot)).tolist():
+                for i in np.flatnonzero(passes(hot.value, smallest)).tolist():
                     packed = b" ".join(words[begins[i] : ends[i]])
                     rows.append((xxhash.xxh3_128_digest(packed), doc, int(begins[i]), int(ends[i]), packed))
             yield table(rows, ["run", "doc_id", "begin", "end", "packed"],
@@ -183,7 +167,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, hot_share: float
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     spans = bucket_repeats(docs.mapInArrow(pack, "minimiser long, doc_id long, begin int, packed binary"), window)
-    if not len(hot):
+    if not hot_filter.any():
         return spans
     runs = stored(
         docs.mapInArrow(pack_hot, "run binary, doc_id long, begin int, end int, packed binary"), "hot-runs"
@@ -191,6 +175,13 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, hot_share: float
     return spans.union(hot_repeats(runs, window))
 
 
+def _ranges(places: Column) -> Column:
+    """The runs of consecutive numbers in a sorted list of different ones, as structs (first, last)."""
+    firsts = F.filter(places, lambda p, i: ~F.coalesce(F.get(places, i - 1) == p - 1, F.lit(False)))
+    lasts = F.filter(places, lambda p, i: ~F.coalesce(F.get(places, i + 1) == p + 1, F.lit(False)))
+    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+
+
 def hot_repeats(runs: DataFrame, window: int) -> DataFrame:
     """Spans of repeated windows among packed strings (run, doc_id, begin, end, packed) of any skew.
 
@@ -217,13 +208,13 @@ def hot_repeats(runs: DataFrame, window: int) -> DataFrame:
     earliest = windows.groupBy("window").agg(F.min("first").alias("earliest"), F.max("first").alias("last"))
     again = (
         windows.join(earliest.where("earliest < last"), "window").where("earliest < first")
-        .groupBy("run").agg(F.collect_set("place").alias("places"))
+        .groupBy("run").agg(_ranges(F.sort_array(F.collect_set("place"))).alias("ranges"))
     )
     firsts = windows.groupBy("run").agg(F.min("first").alias("first")).join(again, "run", "left")
     marked = runs.select("run", "doc_id", "begin", "end").join(firsts, "run")
     whole = marked.where("first < doc_id").select("doc_id", "begin", "end")
-    part = marked.where("first = doc_id").select("doc_id", "begin", F.explode("places").alias("place"))
-    return whole.union(part.select("doc_id", F.col("begin") + F.col("place"), F.col("begin") + F.col("place") + window))
+    part = marked.where("first = doc_id").select("doc_id", "begin", F.explode("ranges").alias("range"))
+    return whole.union(part.select("doc_id", F.col("begin") + F.col("range.first"), F.col("begin") + F.col("range.last") + window))
 
 
 def cut_spans():
@@ -245,13 +236,13 @@ def cut_spans():
     return cut
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, hot_share: float = HOT_SHARE) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, bucket_strings: int = BUCKET_STRINGS) -> DataFrame:
     """Each document's words that no earlier document's window covers: (doc_id, text, n_words, n_removed).
 
     A null text counts as one without words.
     """
     prepare(docs.sparkSession)
-    spans = repeated_spans(docs, window, hot_share).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    spans = repeated_spans(docs, window, bucket_strings).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
     return joined.select("doc_id", cut_spans()("text", "spans.begin", "spans.end").alias("cut")).select("doc_id", "cut.*")
 

@@ -135,14 +135,36 @@ def test_large_shards_lose_no_link(spark):
 def test_lines_repeat_once(spark, odd, empty):
     line = prose(9, 60)
     near = line.replace(line.split()[30], line.split()[30] + "s", 1)
-    docs = docs_of(spark, [line + "\nown words stay here", "Ok.\n" + line.upper() + "!", None, "Ok.\nother words stay here"])
+    docs = docs_of(spark, [line + "\nown words stay here", "Ok.\n" + line.upper() + "!", None, "Ok.\nthis text ends in another way"])
     kept = dict(line_dedup.drop_repeated_lines(docs).collect())
-    assert kept == {0: line + "\nown words stay here", 1: "Ok.", 2: None, 3: "Ok.\nother words stay here"}
+    assert kept == {0: line + "\nown words stay here", 1: "Ok.", 2: None, 3: "this text ends in another way"}
     assert line_dedup.edit_similarity(line, near, 0.8) == 1 - 1 / len(near)
     assert line_dedup.drop_repeated_lines(odd).count() == len(ODD)
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_lines_with_one_changed_word_are_found(spark):
+    rng, texts = random.Random(5), []
+    for i in range(400):
+        words = prose(i, rng.randint(5, 40)).split()
+        changed = [*words]
+        changed[rng.randrange(len(words))] = "other"
+        texts += [" ".join(words), " ".join(changed)]
+    near = [i for i in range(0, 800, 2) if line_dedup.edit_similarity(texts[i], texts[i + 1], 0.8) >= 0.8]
+    kept = dict(line_dedup.drop_repeated_lines(docs_of(spark, texts)).collect())
+    assert all(kept[i] == texts[i] for i in range(0, 800, 2))
+    assert len(near) > 300 and sum(kept[i + 1] == "" for i in near) >= 0.99 * len(near)
+    assert all(kept[i + 1] == texts[i + 1] for i in range(0, 800, 2) if i not in near)
+
+
+def test_short_lines_and_lines_without_spaces_repeat_too(spark):
+    long = "".join(chr(0x4E00 + 37 * i % 5000) for i in range(40))
+    texts = ["Read more\n}\npage 12", "read more!\n}\npage 13", long, long, long[:20] + "\u4e01" + long[21:]]
+    rows = [*enumerate(texts), (1, "another text with its number\nfirst"), (9, "first")]
+    kept = sorted(tuple(r) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert kept == [(0, texts[0]), (1, "another text with its number\nfirst"), (1, "}\npage 13"), (2, long), (3, ""), (4, ""), (9, "")]
+
+
 def test_edit_similarity_equals_the_full_distance_table():
     rng = random.Random(5)
     for _ in range(2000):
@@ -210,11 +232,11 @@ def brute_passages(texts, window):
     return kept
 
 
-@pytest.mark.parametrize("hot_share", [0.0, 0.01, 1.0])
-def test_repeated_passages_match_brute_force(spark, hot_share):
+@pytest.mark.parametrize("bucket_strings", [0, 5, 1_000])
+def test_repeated_passages_match_brute_force(spark, bucket_strings):
     shared = prose(7, 30)
     texts = ODD + [f"{prose(i, i)} {shared} {prose(i % 3, 12)} {shared}" for i in range(25)] + [shared, "x " * 40]
-    found = repeated_passages.drop_repeated_passages(docs_of(spark, texts), 10, hot_share)
+    found = repeated_passages.drop_repeated_passages(docs_of(spark, texts), 10, bucket_strings)
     assert {r["doc_id"]: r["text"] for r in found.collect()} == brute_passages(texts, 10)
 
 

@@ -54,3 +54,13 @@ def test_schema_groups_cover_every_readable_file(spark):
     readable = jobs.classified_files(spark, tables).where(F.col("kind") == OBJECTS).count()
     assert sum(g["files"] for g in groups) == readable
     assert len({g["schema"] for g in groups}) == len(groups) > 1
+
+
+def test_groups_are_dealt_to_tasks_again_after_a_join_on_them(spark):
+    from entryflow.sinks.json_array import one_task_per_group
+
+    runs = spark.range(40).withColumnRenamed("id", "run")
+    joined = runs.hint("merge").join(runs, "run")
+    plan = one_task_per_group(joined, "run")._jdf.queryExecution().toString()
+    assert "REPARTITION_BY_COL" in plan
+    assert "REPARTITION_BY_COL" not in joined.repartition("run")._jdf.queryExecution().toString()

@@ -370,3 +370,19 @@ def test_scope_counts_with_a_hot_author(spark):
             "staging": sum(r[3] is False for r in shared),
         }
         assert got[u] == want
+
+
+def test_capped_ranking_orders_only_the_first_keys(spark):
+    df = spark.range(4000).select(F.format_string("e%05d", "id").alias("entry_id"))
+    near = paging.first_by_key(df, 100)
+    assert 100 <= near.count() <= 400
+    first = sorted(r["entry_id"] for r in paging.rank_by_key(near).capped(100).collect())
+    assert first == [f"e{i:05d}" for i in range(100)]
+    assert paging.first_by_key(df, 5000).count() == 4000
+
+
+def test_only_selected_entries_bring_their_columns(spark):
+    rows = [("a", 1, "old"), ("a", 2, "new"), ("b", 1, "new"), ("b", 2, "old"), ("c", 1, None)]
+    index = spark.createDataFrame(rows, "entry_id string, version int, text string")
+    found = paging.latest_matching(index, F.col("text") == "new", [F.col("text")], version="version")
+    assert [tuple(r) for r in found.collect()] == [("a", "new")]

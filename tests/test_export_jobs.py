@@ -140,3 +140,11 @@ def test_text_exports_keep_free_text_exactly(spark, sf001, fmt):
     assert back == want
     tricky = [v for v in want.values() if v is not None and ("\n" in v or '"' in v or "\r" in v or v != v.strip())]
     assert tricky
+
+
+def test_pages_are_read_from_the_selected_entries_alone(spark, sf0001):
+    from entryflow.plans.entry_jobs import count_available_job, selected_table, standard_request
+
+    stored = selected_table(spark, sf0001, standard_request(spark, sf0001))
+    assert stored.count() == count_available_job(spark, sf0001).first()["num_entries_available"] > 0
+    assert {r["entry_type"] for r in stored.select("entry_type").distinct().collect()} == {"ELNSample"}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from entryflow.plans import staging
 from entryflow.plans.settings import ExportSettings
@@ -57,3 +58,13 @@ def test_no_pairs_of_request_and_entry_are_sorted(spark, snapshot):
     keys = snapshot.selectExpr("entry_id", "explode(array(1, 2)) staged_request")
     bounds = staging._boundaries(keys, {1: 10, 2: 0}, staging._key_range(["ea3", "ea6"]))
     assert bounds == {1: sorted(r[0] for r in snapshot.select("entry_id").collect())[9], 2: None}
+
+
+def test_rows_of_a_request_come_from_its_own_folder(spark, tmp_path):
+    from entryflow.plans.staging import _RID, StagedRequests
+
+    rows = spark.range(6).select("id", (F.col("id") % 3).alias(_RID))
+    rows.repartition(_RID).write.partitionBy(_RID).parquet(str(tmp_path / "staged"))
+    own = StagedRequests({1: 2}, str(tmp_path / "staged"), rows.select("id").schema).rows(spark, 1)
+    assert sorted(r["id"] for r in own.collect()) == [1, 4]
+    assert {f"{_RID}=1" in name for name in own.inputFiles()} == {True}

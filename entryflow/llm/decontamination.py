@@ -2,8 +2,8 @@
 
 Documents are read as overlapping passages, weighted by TF-IDF over the words
 that the benchmark uses. A randomised singular value decomposition, computed
-over all passages that hold enough of an item's rarer words, gives a latent space in
-which each passage is compared with the benchmark by cosine. Candidates count
+over the whole corpus and the items, gives a latent space in which each passage
+is compared with the benchmark by cosine. Candidates count
 only if they share a long enough common subsequence of words with the item and,
 where it has an answer, hold that too.
 """
@@ -35,6 +35,8 @@ LEAST_ANSWER = 0.5
 SEED = 7
 #: Bytes of text whose passages are found at once: each word takes part in many items, so arrays grow to many times the text.
 PASSAGE_BYTES = 1 << 20
+#: Bytes of text that the latent space is fitted on at once: each word takes a row of as many numbers as there are dimensions.
+FITTED_BYTES = 1 << 18
 
 
 def passage_size(item: list[int]) -> int:
@@ -193,51 +195,68 @@ def benchmark_passages(docs: DataFrame, benchmark: Benchmark, weights: np.ndarra
     )
 
 
-def project(passages: pa.Array, weights: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """TF-IDF vectors of non-empty passages times ``directions``, and the scaled weight of each of their words.
+def project(passages: pa.Array, weights: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """TF-IDF vectors of passages times ``directions``, and each benchmark word's passage, number and scaled weight.
 
     A vector has length 1 over all words of its passage; words outside the
-    benchmark add to the length only.
+    benchmark add to the length only. Passages without benchmark words, whose
+    products are zero, are left out.
     """
-    sizes = passages.value_lengths().to_numpy()
-    begins, words = np.cumsum(sizes) - sizes, passages.flatten().to_numpy()
-    scale = np.repeat(np.sqrt(np.add.reduceat(weights[words] ** 2, begins)), sizes)
-    share = np.where(words >= 0, weights[words] / np.where(scale > 0, scale, 1), 0)
-    return np.add.reduceat(directions[words] * share[:, None], begins), share
-
-
-def latent_space(passages: DataFrame, benchmark: Benchmark, weights: np.ndarray, rank: int = LATENT_DIMENSIONS) -> np.ndarray:
-    """The main directions of passages and items, words x dimensions, by randomised SVD.
-
-    Of the overlapping passages, those count that lie end to end, in the
-    greatest size, so that each word of the corpus counts once. Two passes over
-    them, each a sum of small matrices over all tasks: the first finds the range
-    of the Gram matrix from random directions, the second solves the problem
-    within that range.
+    words = passages.flatten().to_numpy()
+    owners = np.repeat(np.arange(len(passages)), passages.value_lengths().to_numpy())
+    scale = np.sqrt(np.bincount(owners, weights[words] ** 2, len(passages)))
+    known = words >= 0
+    owners, words = owners[known], words[known]
+    if not len(words):
+        return np.zeros((0, directions.shape[1])), owners, words, np.zeros(0)
+    share = weights[words] / np.where(scale > 0, scale, 1)[owners]
+    begins = np.flatnonzero(np.diff(owners, prepend=-1))
+    places = np.cumsum(np.diff(owners, prepend=owners[0]) > 0)
+    return np.add.reduceat(directions[words] * share[:, None], begins), places, words, share
+
+
+def tiles(texts: pa.Array, vocabulary: dict[bytes, int], size: int) -> pa.Array:
+    """The texts' words in passages that lie end to end, so that each word is in one."""
+    numbers, starts = _numbers(texts, vocabulary)
+    counts = -(-np.diff(starts) // size)
+    owners = np.repeat(np.arange(len(texts)), counts)
+    begins = starts[owners] + (np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)) * size
+    return _slices(numbers, begins, np.minimum(begins + size, starts[owners + 1]))
+
+
+def latent_space(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray, rank: int = LATENT_DIMENSIONS) -> np.ndarray:
+    """The main directions of all texts and items, words x dimensions, by randomised SVD.
+
+    Texts are read in passages of the greatest size, end to end, so each word of
+    the corpus counts once. Two passes over them, each a sum of small matrices
+    over all tasks: the first finds the range of the Gram matrix from random
+    directions, the second solves the problem within that range.
     """
     rank = min(rank, len(benchmark.vocabulary))
     items = pa.array(benchmark.items, pa.list_(pa.int32()))
-    tiles = passages.where((F.col("size") == benchmark.sizes()[-1]) & (F.col("begin") % F.col("size") == 0))
+    vocabulary, size = benchmark.vocabulary, benchmark.sizes()[-1]
 
     def gram_times(directions: np.ndarray, inside: bool) -> np.ndarray:
         def product(block: pa.Array) -> np.ndarray:
-            seen, share = project(block, weights, directions)
+            seen, places, words, share = project(block, weights, directions)
             if inside:
                 return seen.T @ seen
-            words = block.flatten().to_numpy()
             order = np.argsort(words, kind="stable")
-            owners = np.repeat(np.arange(len(block)), block.value_lengths().to_numpy())[order]
             different, first = np.unique(words[order], return_index=True)
             total = np.zeros_like(directions)
-            total[different] = np.add.reduceat(seen[owners] * share[order, None], first)
+            if len(different):
+                total[different] = np.add.reduceat(seen[places[order]] * share[order, None], first)
             return total
 
         def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum((product(b.column("words")) for b in batches if len(b)), np.zeros(1))
+            total = np.zeros((directions.shape[1],) * 2 if inside else directions.shape)
+            for batch in batches:
+                for texts in text_pieces(batch.column("text"), FITTED_BYTES):
+                    total += product(tiles(texts, vocabulary, size))
             yield pa.record_batch([pa.array([total.tobytes()])], names=["total"])
 
-        parts = tiles.select("words").mapInArrow(part, "total binary").where(F.length("total") > 8)
         own = product(items)
+        parts = docs.select("text").mapInArrow(part, "total binary")
         return own + parts.rdd.map(lambda row: np.frombuffer(row[0]).reshape(own.shape)).treeAggregate(
             0.0, lambda a, b: a + b, lambda a, b: a + b
         )
@@ -280,7 +299,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null and text is not null")
     weights = inverse_frequencies(docs, benchmark)
     passages = stored(benchmark_passages(docs, benchmark, weights), "passages")
-    space = latent_space(passages, benchmark, weights)
+    space = latent_space(docs, benchmark, weights)
 
     # Scaling a passage does not turn it, so its words' weighted directions are summed as they are.
     turned = (space * np.append(weights[:-1], 0)[:, None]).astype(np.float32)

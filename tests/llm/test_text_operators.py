@@ -299,3 +299,22 @@ def test_versions_and_variants_are_told_apart(spark):
     texts = [(name, text) for name, own in statements.items() for text in own]
     found = licenses.find_licenses(docs_of(spark, [f"{prose(1, 9)}\n{text} {prose(2, 9)}" for _, text in texts])).collect()
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, (name, _) in enumerate(texts) if name]
+
+
+def test_latent_space_is_fitted_on_every_text(spark):
+    """Texts that no benchmark item is near count as well, and so do their last words."""
+    items = ["red blue green grey", "one two three four"]
+    texts = ["red one", "other words here that fill a passage blue two", "", None, "green four"] * 3
+    docs = docs_of(spark, texts).where("text is not null")
+    benchmark = decontamination.Benchmark.read(spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    vocabulary, weights = benchmark.vocabulary, decontamination.inverse_frequencies(docs, benchmark)
+    rows = [[vocabulary.get(w.encode(), -1) for w in t.split()[i : i + 4]] for t in [*texts, *items] if t for i in range(0, len(t.split()), 4)]
+    vectors = np.zeros((len(rows), len(weights)))
+    for vector, words in zip(vectors, rows):
+        for word in words:
+            vector[word] += weights[word] / np.sqrt(sum(weights[w] ** 2 for w in words))
+    gram = vectors[:, :-1].T @ vectors[:, :-1]
+    space = decontamination.latent_space(docs, benchmark, weights)[:-1]
+    turned = space.T @ gram @ space
+    assert np.allclose(turned, np.diag(np.diag(turned)), atol=1e-8)
+    assert np.allclose(np.diag(turned), np.linalg.eigvalsh(gram), atol=1e-8)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -386,3 +387,18 @@ def test_only_selected_entries_bring_their_columns(spark):
     index = spark.createDataFrame(rows, "entry_id string, version int, text string")
     found = paging.latest_matching(index, F.col("text") == "new", [F.col("text")], version="version")
     assert [tuple(r) for r in found.collect()] == [("a", "new")]
+
+
+def test_capped_exports_reduce_only_the_entries_up_to_the_cap(spark, monkeypatch):
+    from entryflow.plans import export
+    from entryflow.plans.settings import ExportSettings
+
+    schema = "entry_id string, last_processing_time timestamp, main_author string, viewers array<string>, published boolean, with_embargo boolean, n int"
+    times = [datetime(2024, 1, d, tzinfo=timezone.utc) for d in (1, 2)]
+    rows = [(f"e{i:05d}", t, "u", None, i % 10 > 0 or t == times[0], False, k) for i in range(4000) for k, t in enumerate(times)]
+    index, read = spark.createDataFrame(rows, schema).repartition(4), []
+    monkeypatch.setattr(export, "export_matches", lambda df, settings, own=export.export_matches: read.append(df.count()) or own(df, settings))
+    found, total = export.export_rows(index, ExportSettings("u", owner="public", max_entries=50))
+    assert total == 3600 and read[0] < 400
+    expected = [(f"e{i:05d}", 1) for i in range(100) if i % 10][:50]
+    assert [tuple(r) for r in found.orderBy("rank").select("entry_id", "n").collect()] == expected

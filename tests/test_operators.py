@@ -389,6 +389,18 @@ def test_only_selected_entries_bring_their_columns(spark):
     assert [tuple(r) for r in found.collect()] == [("a", "new")]
 
 
+def test_latest_rows_of_single_keys_are_not_shuffled(spark):
+    from entryflow.operators.snapshot import latest_rows, latest_rows_in_place
+
+    rows = [(f"k{i}", i % 5, "x" * 20) for i in range(3000)] + [(f"k{i}", 7, "y") for i in range(0, 3000, 9)] + [(None, 1, "a"), (None, 2, "b")]
+    df = spark.createDataFrame(rows + rows[:40], "entry_id string, v int, text string").repartition(6)
+    found = latest_rows_in_place(df, "entry_id", "v")
+    assert sorted(map(str, found.collect())) == sorted(map(str, latest_rows(df, "entry_id", "v").collect()))
+    once = df.where("v < 7 and entry_id is not null").distinct().repartition(5).withColumn("home", F.spark_partition_id()).localCheckpoint()
+    tasks = latest_rows_in_place(once, "entry_id", "v").select("home", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 3000 and all(r["home"] == r["task"] for r in tasks)
+
+
 def test_capped_exports_reduce_only_the_entries_up_to_the_cap(spark, monkeypatch):
     from entryflow.plans import export
     from entryflow.plans.settings import ExportSettings

@@ -11,12 +11,12 @@ where it has an answer, hold that too.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +33,14 @@ LEAST_COSINE = 0.4
 LEAST_COMMON = 0.6
 LEAST_ANSWER = 0.5
 SEED = 7
-#: Bytes of text whose passages are found at once: each word takes part in many items, so arrays grow to many times the text.
-PASSAGE_BYTES = 1 << 20
-#: Bytes of text that the latent space is fitted on at once: each word takes a row of as many numbers as there are dimensions.
-FITTED_BYTES = 1 << 18
+#: Bytes of text whose words are looked up at once.
+TEXT_BYTES = 1 << 20
+#: Words whose passages are found at once: each takes part in many items, so arrays grow to many times the text.
+PASSAGE_WORDS = 1 << 17
+#: Words that the latent space is fitted on at once: each takes a row of as many numbers as there are dimensions.
+FITTED_WORDS = 1 << 15
+#: Benchmark words up to which a task sums the whole Gram matrix (128 MB at most); pairs of words cost less than rows of directions.
+GRAM_WORDS = 4_096
 
 
 def passage_size(item: list[int]) -> int:
@@ -75,6 +79,9 @@ class Benchmark:
         """Passage lengths: the powers of two just within the items' lengths."""
         return sorted({passage_size(words) for words in self.items})
 
+    def number_type(self) -> np.dtype:
+        """The integers that words are stored as: small ones, if the vocabulary allows."""
+        return np.dtype(np.int16 if len(self.vocabulary) < 1 << 15 else np.int32)
 
     def least_held(self) -> list[int]:
         """How many different words of each item a text has at least, if it holds enough of the item in order."""
@@ -93,91 +100,182 @@ class Benchmark:
         return found
 
 
-def _numbers(texts: pa.Array, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The vocabulary number of each word of all texts, -1 for others, and where each text starts (and ends)."""
-    found = []
-    for text in texts.to_pylist():
-        words = plain(text).split()
-        found.append(np.fromiter(map(vocabulary.get, words, repeat(-1)), np.int32, len(words)))
-    return np.concatenate([np.zeros(0, np.int32), *found]), np.append(0, np.cumsum([len(f) for f in found], dtype=np.int64))
+def word_numbers(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """The vocabulary number of each word of a text, -1 for others, as packed integers: (doc_id, numbers).
+
+    Looking words up costs more than anything that is done with their numbers,
+    so all steps read these. A frame that has them is returned as it is.
+    """
+    if "numbers" in docs.columns:
+        return docs
+    kind = benchmark.number_type()
+    # Every word takes the space after it along, so that words lie end to end.
+    vocabulary = pa.array([word + b" " for word in benchmark.vocabulary], pa.binary())
+
+    def look_up(texts: pa.Array) -> pa.Array:
+        plain_texts = [plain(text).replace(b"\n", b" ") + b" " for text in texts.to_pylist()]
+        data = b"".join(plain_texts)
+        ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
+        offsets = np.append(0, ends).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        filled = np.diff(offsets) > 1
+        found = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()[filled].astype(kind)
+        last = np.searchsorted(ends, np.cumsum([len(text) for text in plain_texts]))
+        packed = np.append(0, np.cumsum(filled)[last] * kind.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(packed), pa.py_buffer(found)])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in text_pieces(batch.column("text"), TEXT_BYTES):
+                yield pa.record_batch([batch.column("doc_id").slice(done, len(texts)), look_up(texts)], names=["doc_id", "numbers"])
+                done += len(texts)
+
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, numbers binary")
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], kind: np.dtype, limit: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Consecutive texts of about ``limit`` words: their rows, the words' numbers, and where each text starts (and ends)."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        sizes = pc.binary_length(batch.column("numbers")).to_numpy() // kind.itemsize
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1)).tolist()
+        for begin, end in zip(cuts, [*cuts[1:], len(batch)], strict=True):
+            rows = batch.slice(begin, end - begin)
+            numbers = np.frombuffer(b"".join(rows.column("numbers").to_pylist()), kind)
+            yield rows, numbers, np.append(0, np.cumsum(sizes[begin:end]))
+
+
+def _places(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of all ranges, and where each range starts (and ends) among them."""
+    starts = np.append(0, np.cumsum(ends - begins))
+    return np.arange(starts[-1]) + np.repeat(begins - starts[:-1], ends - begins), starts
 
 
 def _slices(words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
     """A list of words for each range."""
-    offsets = np.append(0, np.cumsum(ends - begins))
-    places = np.arange(offsets[-1]) + np.repeat(begins - offsets[:-1], ends - begins)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(words[places]))
+    places, offsets = _places(begins, ends)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(words[places].astype(np.int32)))
+
+
+def _different(numbers: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's different benchmark words, out of ``size``, as (text, word)."""
+    known = numbers >= 0
+    pairs = np.unique(np.repeat(np.arange(len(starts) - 1) * size, np.diff(starts))[known] + numbers[known])
+    return np.divmod(pairs, size)
 
 
 def inverse_frequencies(docs: DataFrame, benchmark: Benchmark) -> np.ndarray:
     """log(documents / documents with the word) for each benchmark word, and last for any other word."""
-    vocabulary = benchmark.vocabulary
+    vocabulary, kind = benchmark.vocabulary, benchmark.number_type()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, rows = np.zeros(len(vocabulary), np.int64), 0
-        for batch in batches:
-            numbers, starts = _numbers(batch.column("text"), vocabulary)
-            owners = np.repeat(np.arange(len(batch)), np.diff(starts))[numbers >= 0]
-            pairs = np.unique(owners * len(vocabulary) + numbers[numbers >= 0])
-            seen += np.bincount(pairs % len(vocabulary), minlength=len(vocabulary))
-            rows += len(batch)
+        for texts, numbers, starts in _pieces(batches, kind, PASSAGE_WORDS):
+            _, words = _different(numbers, starts, len(vocabulary))
+            seen += np.bincount(words, minlength=len(vocabulary))
+            rows += len(texts)
         word = np.append(np.flatnonzero(seen), -1)
         yield pa.record_batch([word, np.append(seen[word[:-1]], rows)], names=["word", "documents"])
 
-    counts = docs.select("text").mapInArrow(count, "word long, documents long").groupBy("word").agg(F.sum("documents"))
+    counts = word_numbers(docs, benchmark).select("numbers").mapInArrow(count, "word long, documents long").groupBy("word").agg(F.sum("documents"))
     found = {word: n for word, n in counts.collect()}
     total = math.log(found.get(-1, 0) + 2)
     return np.array([total - math.log(found.get(w, 0) + 1) for w in range(len(vocabulary))] + [total])
 
 
 def benchmark_passages(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> DataFrame:
-    """Passages that an item could be in, by its rarer words: (doc_id, size, begin, words, around).
+    """Passages that an item could be in, by the words around them: (doc_id, size, begin, words, around).
 
     Passages have the lengths of ``Benchmark.sizes`` and start every quarter of
     their length. ``words`` are their vocabulary numbers, ``around`` those of
     the text around them too, as far as an item of that size could reach.
+    They have as many different words of an item as any text that holds it.
     """
-    vocabulary, sizes = benchmark.vocabulary, benchmark.sizes()
+    vocabulary, sizes, kind = benchmark.vocabulary, benchmark.sizes(), benchmark.number_type()
     rarer = benchmark.rarer_words(weights)
-    needed = np.array([n for _, n in rarer])
-    uses = {}
-    for size in sizes:
-        pairs = sorted((w, i) for i, (words, _) in enumerate(rarer) if passage_size(benchmark.items[i]) == size for w in words)
-        word, item = np.array(pairs).T
+    needed, least, all_items = np.array([n for _, n in rarer]), np.array(benchmark.least_held()), len(rarer)
+    reaches = 3 * np.array([passage_size(item) for item in benchmark.items])
+
+    def uses(words_of_items: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        word, item = np.array(sorted((w, i) for i, words in enumerate(words_of_items) for w in set(words))).T
         # The last count is that of words outside the vocabulary.
-        uses[size] = item, np.bincount(word, minlength=len(vocabulary) + 1)
+        return item, np.bincount(word, minlength=len(vocabulary) + 1)
+
+    item_words = np.array(sorted(i * len(vocabulary) + w for i, words in enumerate(benchmark.items) for w in set(words)))
+    rarer_uses, all_uses = uses([words for words, _ in rarer]), uses(benchmark.items)
 
-    def item_starts(numbers: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-        """Places of words from which on enough rarer words of one item follow within its reach."""
-        items, counts = uses[size]
+    def items_of(numbers: np.ndarray, use: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The items that use each word, as (place of the word, item)."""
+        items, counts = use
         own = counts[numbers]
         places = np.repeat(np.arange(len(numbers)), own)
-        nth = np.arange(len(places)) - np.repeat(np.cumsum(own) - own, own)
-        item = items[(np.cumsum(counts) - counts)[numbers[places]] + nth]
-        order = np.argsort(item, kind="stable")
-        places, item = places[order], item[order]
-        last = np.arange(len(places)) + needed[item] - 1
-        inside = np.flatnonzero(last < len(places))
-        last = last[inside]
-        text = np.searchsorted(starts, places, "right")
-        near = (item[last] == item[inside]) & (text[last] == text[inside]) & (places[last] - places[inside] < 3 * size)
-        return places[inside[near]]
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
-        for batch in batches:
-            done = 0
-            for texts in text_pieces(batch.column("text"), PASSAGE_BYTES):
-                yield batch.column("doc_id").slice(done, len(texts)), texts
-                done += len(texts)
+        return places, items[np.arange(len(places)) + np.repeat((np.cumsum(counts) - counts)[numbers] - np.cumsum(own) + own, own)]
+
+    def possible_items(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Which texts have enough rarer words, and enough words, of which items: texts x items."""
+        texts, words = _different(numbers, starts, len(vocabulary))
+        for use, enough in ((rarer_uses, needed), (all_uses, least)):
+            places, items = items_of(words, use)
+            held = np.bincount(texts[places] * all_items + items, minlength=(len(starts) - 1) * all_items)
+            possible = held.reshape(-1, all_items) >= enough
+            kept = possible.any(axis=1)[texts]
+            texts, words = texts[kept], words[kept]
+        return possible
+
+    def item_starts(numbers: np.ndarray, starts: np.ndarray, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of words from which on enough different words of an item follow within its reach, and these items."""
+        texts, items = np.nonzero(possible)
+        known = np.flatnonzero(numbers >= 0)
+        begins = np.searchsorted(known, starts)
+        own = np.diff(begins)[texts]
+        places = known[np.arange(own.sum()) + np.repeat(begins[texts] - np.cumsum(own) + own, own)]
+        pairs, items = np.repeat(np.arange(len(texts)), own), np.repeat(items, own)
+        keys = items * len(vocabulary) + numbers[places]
+        kept = item_words[np.minimum(np.searchsorted(item_words, keys), len(item_words) - 1)] == keys
+        places, pairs, items = places[kept], pairs[kept], items[kept]
+        # A word counts for each start from just after its last occurrence, or as far back as an item reaches, up to itself.
+        width, reach = len(numbers) + reaches.max() + 1, reaches.max()
+        words = pairs * len(vocabulary) + numbers[places]
+        by_word = np.argsort(words, kind="stable")
+        same = np.diff(words[by_word]) == 0
+        before = np.full(len(places), -1)
+        before[by_word[1:][same]] = places[by_word[:-1][same]]
+        begins = np.sort(pairs * width + np.maximum(before, places - reaches[items]) + reach)
+        held = np.searchsorted(begins, pairs * width + places + reach) - np.arange(len(places))
+        enough = held >= least[items]
+        return places[enough], items[enough]
+
+    def stretches_with_items(numbers: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``item_starts`` of all texts, read in stretches of twice an item's reach that overlap by half.
+
+        Few stretches have enough words of an item, while long texts have them for most.
+        """
+        step, lengths = reaches.max(), np.diff(starts)
+        counts = np.where(lengths > 0, np.maximum(1, -(-lengths // step) - 1), 0)
+        owners = np.repeat(np.arange(len(lengths)), counts)
+        begins = starts[owners] + (np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)) * step
+        ends = np.minimum(begins + 2 * step, starts[owners + 1])
+        places, edges = _places(begins, ends)
+        possible = possible_items(numbers[places], edges)
+        kept = possible.any(axis=1)
+        places, edges = _places(begins[kept], ends[kept])
+        found, items = item_starts(numbers[places], edges, possible[kept])
+        return places[found], items
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in pieces(batches):
-            numbers, starts = _numbers(texts, vocabulary)
+        for texts, numbers, starts in _pieces(batches, kind, PASSAGE_WORDS):
+            ids = texts.column("doc_id")
+            from_here, items = stretches_with_items(numbers, starts)
+            if not len(from_here):
+                continue
             for size in sizes:
-                found = np.append(0, np.cumsum(np.bincount(item_starts(numbers, starts, size), minlength=len(numbers))))
+                own = from_here[reaches[items] == 3 * size]
+                found = np.append(0, np.cumsum(np.bincount(own, minlength=len(numbers))))
                 step = max(1, size // 4)
                 counts = -(-np.maximum(1, np.diff(starts) - size + step) // step)
-                owners = np.repeat(np.arange(len(texts)), counts)
+                owners = np.repeat(np.arange(len(ids)), counts)
                 places = (np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)) * step
                 first, last = starts[owners], starts[owners + 1]
                 begins, ends = first + places, np.minimum(first + places + size, last)
@@ -190,80 +288,99 @@ def benchmark_passages(docs: DataFrame, benchmark: Benchmark, weights: np.ndarra
                     names=["doc_id", "size", "begin", "words", "around"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return word_numbers(docs, benchmark).mapInArrow(
         read, "doc_id long, size int, begin int, words array<int>, around array<int>"
     )
 
 
-def project(passages: pa.Array, weights: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """TF-IDF vectors of passages times ``directions``, and each benchmark word's passage, number and scaled weight.
+def add_gram(gram: np.ndarray, numbers: np.ndarray, passages: np.ndarray, weights: np.ndarray) -> None:
+    """Add the Gram matrix of passages' TF-IDF vectors, words x words.
 
-    A vector has length 1 over all words of its passage; words outside the
-    benchmark add to the length only. Passages without benchmark words, whose
-    products are zero, are left out.
+    ``passages`` has the passage of each word, in order. A vector has length 1
+    over all words of its passage; words outside the benchmark add to the
+    length only. ``gram`` is without the words' own weights.
     """
-    words = passages.flatten().to_numpy()
-    owners = np.repeat(np.arange(len(passages)), passages.value_lengths().to_numpy())
-    scale = np.sqrt(np.bincount(owners, weights[words] ** 2, len(passages)))
-    known = words >= 0
-    owners, words = owners[known], words[known]
+    squares = np.bincount(passages, weights[numbers] ** 2)
+    known = numbers >= 0
+    words, passages = numbers[known].astype(np.int64), passages[known]
+    share = 1 / np.where(squares > 0, squares, 1)[passages]
+    flat = gram.reshape(-1)
+    np.add.at(flat, words * (len(gram) + 1), share / 2)
+    # Each word meets those some places after it in its passage; the other half of the matrix is its mirror.
+    for apart in range(1, len(words)):
+        near = np.flatnonzero(passages[apart:] == passages[:-apart])
+        if not len(near):
+            break
+        np.add.at(flat, words[near] * len(gram) + words[near + apart], share[near])
+
+
+def add_gram_times(
+    total: np.ndarray, numbers: np.ndarray, passages: np.ndarray, weights: np.ndarray, directions: np.ndarray
+) -> None:
+    """Add what ``add_gram`` would give, times directions, without the matrix itself.
+
+    ``directions`` are weighted by word already; ``total`` has yet to be.
+    """
+    squares = np.bincount(passages, weights[numbers] ** 2)
+    known = numbers >= 0
+    words, passages = numbers[known], passages[known]
     if not len(words):
-        return np.zeros((0, directions.shape[1])), owners, words, np.zeros(0)
-    share = weights[words] / np.where(scale > 0, scale, 1)[owners]
-    begins = np.flatnonzero(np.diff(owners, prepend=-1))
-    places = np.cumsum(np.diff(owners, prepend=owners[0]) > 0)
-    return np.add.reduceat(directions[words] * share[:, None], begins), places, words, share
+        return
+    new = np.diff(passages, prepend=-1) > 0
+    begins, places = np.flatnonzero(new), np.cumsum(new) - 1
+    squares = squares[passages[begins]]
+    seen = np.add.reduceat(directions[words], begins) / np.where(squares > 0, squares, 1)[:, None]
+    order = np.argsort(words, kind="stable")
+    words = words[order]
+    first = np.flatnonzero(np.diff(words, prepend=-1))
+    total[words[first]] += np.add.reduceat(seen[places[order]], first)
 
 
-def tiles(texts: pa.Array, vocabulary: dict[bytes, int], size: int) -> pa.Array:
-    """The texts' words in passages that lie end to end, so that each word is in one."""
-    numbers, starts = _numbers(texts, vocabulary)
-    counts = -(-np.diff(starts) // size)
-    owners = np.repeat(np.arange(len(texts)), counts)
-    begins = starts[owners] + (np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)) * size
-    return _slices(numbers, begins, np.minimum(begins + size, starts[owners + 1]))
+def tiles(starts: np.ndarray, size: int) -> np.ndarray:
+    """For each word the number of its passage, if passages lie end to end in every text."""
+    lengths = np.diff(starts)
+    counts = -(-lengths // size)
+    return np.repeat(np.cumsum(counts) - counts, lengths) + (np.arange(starts[-1]) - np.repeat(starts[:-1], lengths)) // size
 
 
 def latent_space(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray, rank: int = LATENT_DIMENSIONS) -> np.ndarray:
     """The main directions of all texts and items, words x dimensions, by randomised SVD.
 
     Texts are read in passages of the greatest size, end to end, so each word of
-    the corpus counts once. Two passes over them, each a sum of small matrices
-    over all tasks: the first finds the range of the Gram matrix from random
-    directions, the second solves the problem within that range.
+    the corpus counts once. One pass over them, a sum of small matrices over all
+    tasks, gives the Gram matrix times random directions. That holds its range,
+    and also what it does within that range (Nyström's approximation).
     """
-    rank = min(rank, len(benchmark.vocabulary))
-    items = pa.array(benchmark.items, pa.list_(pa.int32()))
-    vocabulary, size = benchmark.vocabulary, benchmark.sizes()[-1]
-
-    def gram_times(directions: np.ndarray, inside: bool) -> np.ndarray:
-        def product(block: pa.Array) -> np.ndarray:
-            seen, places, words, share = project(block, weights, directions)
-            if inside:
-                return seen.T @ seen
-            order = np.argsort(words, kind="stable")
-            different, first = np.unique(words[order], return_index=True)
-            total = np.zeros_like(directions)
-            if len(different):
-                total[different] = np.add.reduceat(seen[places[order]] * share[order, None], first)
+    vocabulary, size, kind = benchmark.vocabulary, benchmark.sizes()[-1], benchmark.number_type()
+    rank = min(rank, len(vocabulary))
+    start = np.random.default_rng(SEED).standard_normal((len(vocabulary) + 1, rank))
+    directions = start * weights[:, None]
+
+    def gram_times(blocks: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        total = np.zeros(start.shape)
+        if len(vocabulary) > GRAM_WORDS:
+            for numbers, passages in blocks:
+                add_gram_times(total, numbers, passages, weights, directions)
             return total
-
-        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((directions.shape[1],) * 2 if inside else directions.shape)
-            for batch in batches:
-                for texts in text_pieces(batch.column("text"), FITTED_BYTES):
-                    total += product(tiles(texts, vocabulary, size))
-            yield pa.record_batch([pa.array([total.tobytes()])], names=["total"])
-
-        own = product(items)
-        parts = docs.select("text").mapInArrow(part, "total binary")
-        return own + parts.rdd.map(lambda row: np.frombuffer(row[0]).reshape(own.shape)).treeAggregate(
-            0.0, lambda a, b: a + b, lambda a, b: a + b
-        )
-
-    start = np.random.default_rng(SEED).standard_normal((len(benchmark.vocabulary) + 1, rank))
-    basis, _ = np.linalg.qr(gram_times(start, False))
-    _, turned = np.linalg.eigh(gram_times(basis, True))
+        gram = np.zeros((len(vocabulary),) * 2)
+        for numbers, passages in blocks:
+            add_gram(gram, numbers, passages, weights)
+        total[:-1] = gram @ directions[:-1] + gram.T @ directions[:-1]
+        return total
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = gram_times((numbers, tiles(starts, size)) for _, numbers, starts in _pieces(batches, kind, FITTED_WORDS))
+        yield pa.record_batch([pa.array([total.tobytes()])], names=["total"])
+
+    lengths = [len(item) for item in benchmark.items]
+    own = gram_times([(np.concatenate(benchmark.items), np.repeat(np.arange(len(lengths)), lengths))])
+    parts = word_numbers(docs, benchmark).select("numbers").mapInArrow(part, "total binary")
+    total = weights[:, None] * (own + parts.rdd.map(lambda row: np.frombuffer(row[0]).reshape(start.shape)).treeAggregate(
+        0.0, lambda a, b: a + b, lambda a, b: a + b
+    ))
+    basis, inside = np.linalg.qr(total)
+    core = start.T @ total
+    _, turned = np.linalg.eigh(inside @ np.linalg.pinv((core + core.T) / 2, hermitian=True) @ inside.T)
     return basis @ turned
 
 
@@ -296,7 +413,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame) -> DataFrame:
     benchmark = Benchmark.read(items)
     if not benchmark.items:
         return spark.createDataFrame([], schema)
-    docs = docs.where("doc_id is not null and text is not null")
+    docs = stored(word_numbers(docs.where("doc_id is not null and text is not null"), benchmark), "word-numbers")
     weights = inverse_frequencies(docs, benchmark)
     passages = stored(benchmark_passages(docs, benchmark, weights), "passages")
     space = latent_space(docs, benchmark, weights)

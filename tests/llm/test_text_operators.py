@@ -207,6 +207,16 @@ def test_reworded_items_are_found_in_a_corpus_of_any_size(spark, growth):
     assert {r[0] for r in passages.select("doc_id").collect()} >= set(range(8))
 
 
+def test_only_passages_with_enough_different_words_of_an_item_are_compared(spark):
+    item = prose(100, 30).split()
+    few = " ".join(item[:5] * 6)
+    docs = docs_of(spark, [few, " ".join(f"{prose(i, 40)} {item[i]}" for i in range(30)), f"{prose(50, 300)} {' '.join(item[:24])}"])
+    prepare(spark)
+    benchmark = decontamination.Benchmark.read(spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    passages = decontamination.benchmark_passages(docs, benchmark, decontamination.inverse_frequencies(docs, benchmark))
+    assert {r[0] for r in passages.select("doc_id").collect()} == {2}
+
+
 def test_start_of_an_item_counts_unless_its_answer_is_missing(spark):
     item = prose(100, 30)
     start = " ".join(item.split()[:24])

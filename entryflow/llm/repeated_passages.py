@@ -2,7 +2,7 @@
 
 Every run of 50 words of a document is a window. Windows are compared without
 storing each of them: consecutive windows that share a minimiser, the smallest
-hash of the short word runs inside, travel together as one packed string to the
+hash of the word runs inside, travel together as one packed string to the
 bucket of that minimiser. Equal windows have equal minimisers, so each bucket
 finds its repeats on its own, on the words themselves.
 
@@ -26,8 +26,9 @@ from entryflow.llm.common import bit_filter, passes, prepare, stored
 from entryflow.sources.tables import read_table
 
 WINDOW_WORDS = 50
-#: Words of the short runs among which the minimiser is chosen.
-SEED_WORDS = 3
+#: Share of a window's words in the word runs among which the minimiser is chosen. Short runs are shared by
+#: texts that have no passage in common; long ones are met only in repeated passages.
+SEED_SHARE = 0.4
 #: Packed strings that a bucket gathers at most; minimisers with more are compared by digests.
 BUCKET_STRINGS = 1_000
 #: Windows of a packed string at most, so that a text of one repeated word makes no endless string.
@@ -35,9 +36,9 @@ STRING_WINDOWS = 1_000
 
 
 def window_minimisers(words: list[bytes], window: int) -> np.ndarray:
-    """The smallest hash of ``SEED_WORDS`` neighbouring words in each window."""
+    """The smallest hash of neighbouring words, ``SEED_SHARE`` of a window, in each window."""
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    size = min(SEED_WORDS, window)
+    size = max(1, int(SEED_SHARE * window))
     seeds = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):
         seeds = (seeds ^ hashes[i : len(seeds) + i]) * np.uint64(0x9E3779B97F4A7C15)

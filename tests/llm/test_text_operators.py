@@ -250,6 +250,13 @@ def test_repeated_passages_match_brute_force(spark, bucket_strings):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == brute_passages(texts, 10)
 
 
+def test_a_common_phrase_alone_makes_no_texts_meet():
+    phrase = prose(7, 8)
+    texts = [" ".join(f"{prose(50 * i + j, 8)} {phrase}" for j in range(20)) for i in range(20)]
+    found = [set(repeated_passages.window_minimisers(t.encode().split(), 50).tolist()) for t in texts]
+    assert sum(map(len, found)) == len(set().union(*found))
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(spark, odd, empty):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)

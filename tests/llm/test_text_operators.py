@@ -257,6 +257,12 @@ def test_a_common_phrase_alone_makes_no_texts_meet():
     assert sum(map(len, found)) == len(set().union(*found))
 
 
+def test_encoding_and_decoding_share_a_worker(spark, capsys):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
+    bpe.token_digests(docs_of(spark, ["a text"]), path).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(spark, odd, empty):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)

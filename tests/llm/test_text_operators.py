@@ -341,3 +341,13 @@ def test_latent_space_is_fitted_on_every_text(spark):
     turned = space.T @ gram @ space
     assert np.allclose(turned, np.diag(np.diag(turned)), atol=1e-8)
     assert np.allclose(np.diag(turned), np.linalg.eigvalsh(gram), atol=1e-8)
+
+
+def test_both_ways_to_the_gram_matrix_agree():
+    rng = np.random.default_rng(3)
+    numbers, passages = rng.integers(-1, 20, 500), np.repeat(np.arange(50), 10)
+    weights, directions = rng.random(21), rng.random((21, 4))
+    gram, total = np.zeros((20, 20)), np.zeros((21, 4))
+    decontamination.add_gram(gram, numbers, passages, weights)
+    decontamination.add_gram_times(total, numbers, passages, weights, directions)
+    assert np.allclose((gram + gram.T) @ directions[:-1], total[:-1])

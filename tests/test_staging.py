@@ -68,3 +68,23 @@ def test_rows_of_a_request_come_from_its_own_folder(spark, tmp_path):
     own = StagedRequests({1: 2}, str(tmp_path / "staged"), rows.select("id").schema).rows(spark, 1)
     assert sorted(r["id"] for r in own.collect()) == [1, 4]
     assert {f"{_RID}=1" in name for name in own.inputFiles()} == {True}
+
+
+def test_exported_entries_can_be_read_without_storing_them(spark, snapshot):
+    items = requests()
+    ((totals, exported),) = staging.capped_matches(snapshot, items, 50, columns=["entry_id"])
+    found = sorted(map(tuple, exported.select("staged_request", "entry_id").collect()))
+    keys = {rid: matches(snapshot, settings) for rid, settings in items}
+    assert totals == {rid: len(own) for rid, own in keys.items()}
+    assert found == [(rid, key) for rid, own in keys.items() for key in own[:50]]
+
+
+def test_search_conditions_as_text_keep_every_value(spark):
+    """Quotes, escapes and variables in a searched value, made up for the test, are only text."""
+    from entryflow.operators.criteria import criteria_condition
+
+    values = ["it's", 'a "b"', "\\n", "${spark.app.name}", "é", "", "--x"]
+    rows = spark.createDataFrame([(v, [v], 2.5, True) for v in values], "name string, tags array<string>, x double, ok boolean")
+    for value in values:
+        wanted = criteria_condition(rows.schema, {"name": value, "tags": value, "x": 2.5, "ok": True})
+        assert [r["name"] for r in rows.where(F.expr(wanted)).collect()] == [value]
